@@ -52,7 +52,7 @@ def iso_date(c: str | Column) -> Column:
     days all give NULL.
     """
     c = col_of(c)
-    return F.when(c.rlike(ISO_DAY_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DAY_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def year_month_parts(c: str | Column) -> tuple[Column, Column]:

@@ -17,10 +17,13 @@ def rename(df: DataFrame, mapping: Sequence[tuple[str, str]]) -> DataFrame:
 def role_suffix(df: DataFrame, key: str, role: str) -> DataFrame:
     """Name a dimension's columns after its role so they cannot collide in a wide join.
 
-    ``id_<role>`` becomes ``<role>_id`` and every other column ``<column>_<role>``;
-    column order and values are kept.
+    ``id_<role>`` becomes ``<role>_id`` and every other column ``<column>_<role>``,
+    unless it already ends with ``_<role>``; column order and values are kept.
     """
-    mapping = {c: (f"{role}_id" if c == key else f"{c}_{role}") for c in df.columns}
+    suffix = f"_{role}"
+    mapping = {
+        c: (f"{role}_id" if c == key else c if c.endswith(suffix) else f"{c}{suffix}") for c in df.columns
+    }
     return df.withColumnsRenamed(mapping)
 
 

@@ -275,10 +275,19 @@ def wide_sales(vendas: DataFrame, vendedores: DataFrame, produtos: DataFrame, cl
     dimensions that turn out small at run time are broadcast by AQE, larger
     ones are shuffled, and a skewed customer id is split by AQE's skew handling.
     """
+    return wide_from_views(
+        vendas,
+        role_suffix(vendedores.select(*SELLER_COLUMNS), "id_vendedor", "vendedor"),
+        role_suffix(produtos.select(*PRODUCT_COLUMNS), "id_produto", "produto"),
+        role_suffix(clientes.select(*CUSTOMER_COLUMNS), "id_cliente", "cliente"),
+        now,
+    )
+
+
+def wide_from_views(vendas: DataFrame, seller: DataFrame, product: DataFrame, customer: DataFrame,
+                    now: datetime | None = None) -> DataFrame:
+    """The wide sales table from dimensions already renamed by :func:`role_suffix`."""
     sales = vendas.select(*RECORD, ingestion_timestamp(now).alias("dt_ingestion"))
-    seller = role_suffix(vendedores.select(*SELLER_COLUMNS), "id_vendedor", "vendedor")
-    product = role_suffix(produtos.select(*PRODUCT_COLUMNS), "id_produto", "produto")
-    customer = role_suffix(clientes.select(*CUSTOMER_COLUMNS), "id_cliente", "cliente")
     wide = (
         sales.join(seller, sales["id_vendedor"] == seller["vendedor_id"], "left")
         .join(product, sales["id_produto"] == product["produto_id"], "left")
@@ -293,16 +302,19 @@ def wide_sales(vendas: DataFrame, vendedores: DataFrame, produtos: DataFrame, cl
     return wide.select(*keep)
 
 
-def _nfc(s):
-    import unicodedata
+def nfc(c: str | Column) -> Column:
+    """Unicode NFC form of each value (Arrow batches; Spark has no built-in for it).
+
+    The function body imports what it needs, so executors run it without this
+    package installed.
+    """
 
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+    def compose(values):
+        import unicodedata
 
+        return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
-@F.pandas_udf(T.StringType())
-def nfc(s):
-    """Unicode NFC form of each value (Arrow batches; Spark has no built-in for it)."""
-    return _nfc(s)
+    return F.pandas_udf(compose, T.StringType())(c)
 
 
 def _squeeze(c: Column) -> Column:

@@ -20,7 +20,9 @@ from pyspark.sql.window import Window
 
 from lakeforge.functions.columns import in_months, iso_date, rolling_months, window_bounds, year_month_parts
 from lakeforge.lake import Lake
+from lakeforge.sinks.files import append_json_dated
 from lakeforge.sinks.tables import replace_partitions, save_table
+from lakeforge.sources.paged_feed import read_paged_feed
 
 FEED_FIELDS = ["Categoria", "Data", "Denominacao", "Especie", "Quantidade", "Valor"]
 SERIES_COLUMNS = ["categoria", "data", "denominacao", "especie", "qtd", "vlr", "ano", "mes"]
@@ -185,6 +187,22 @@ def series_forecast(raw: DataFrame, train_end: str = "2024-11-29", start: str =
 
 # ---------------------------------------------------------------- layer jobs
 
+FEED_DDL = "Categoria string, Data string, Denominacao string, Especie string, Quantidade bigint, Valor double"
+
+
+def land_feed(spark: SparkSession, url: str, dataset_dir: str, day: str, page_size: int = 10000,
+              readers: int = 4, retries: int = 3) -> str:
+    """Download the feed's full history and append it as JSON Lines to ``<dataset>/<day>``.
+
+    Pages are fetched in parallel on executors (see
+    :mod:`lakeforge.sources.paged_feed`). If a page keeps failing the write job
+    fails and its uncommitted files are discarded, so nothing new is landed; a
+    second run on the same day appends the records again. Returns the folder.
+    """
+    feed = read_paged_feed(spark, url, FEED_DDL, page_size, readers, retries)
+    return append_json_dated(feed, dataset_dir, day, folder="{day}")
+
+
 
 def window_filter(as_of: date | str):
     return in_months("ano", "mes", rolling_months(as_of))

@@ -206,6 +206,28 @@ def restamp(df: DataFrame, now: datetime | None = None) -> DataFrame:
 # ---------------------------------------------------------------- layer jobs
 
 
+def snapshot_to_bronze(lake: Lake, url: str, schema: str, properties: dict[str, str] | None = None,
+                       now: datetime | None = None) -> DataFrame:
+    """Copy every base table of a source schema to ``bronze.<lower-cased name>``.
+
+    Each copy keeps every source row and column and adds ``insert_date`` last;
+    a rerun replaces each bronze table's rows and schema. Returns one row per
+    copied table with its name and the row count stored.
+    """
+    from lakeforge.sources.jdbc import list_base_tables, read_jdbc_table
+
+    spark = lake.spark
+    names = [r["table_name"] for r in list_base_tables(spark, url, schema, properties).collect()]
+    counts = []
+    for name in sorted(names):
+        target = name.lower()
+        df = read_jdbc_table(spark, url, f'{schema}."{name}"', properties)
+        save_table(df.select("*", audit_timestamp(now)), f"bronze.{target}", lake.path("bronze", target))
+        counts.append((target, read_table(spark, lake.path("bronze", target)).count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+
 def build_silver_dimensions(lake: Lake, tables_dir: str, now: datetime | None = None) -> None:
     spark = lake.spark
     customer = dim_customer(

@@ -207,21 +207,32 @@ def restamp(df: DataFrame, now: datetime | None = None) -> DataFrame:
 
 
 def snapshot_to_bronze(lake: Lake, url: str, schema: str, properties: dict[str, str] | None = None,
-                       now: datetime | None = None) -> DataFrame:
+                       now: datetime | None = None, keys: dict[str, str] | None = None,
+                       slices: int = 8) -> DataFrame:
     """Copy every base table of a source schema to ``bronze.<lower-cased name>``.
 
     Each copy keeps every source row and column and adds ``insert_date`` last;
-    a rerun replaces each bronze table's rows and schema. Returns one row per
-    copied table with its name and the row count stored.
+    a rerun replaces each bronze table's rows and schema. A table named in
+    ``keys`` (table name -> numeric key column) is read in ``slices`` parallel
+    range queries between its smallest and largest key; others in one query.
+    Returns one row per copied table with its name and the row count stored.
     """
-    from lakeforge.sources.jdbc import list_base_tables, read_jdbc_table
+    from lakeforge.sources.jdbc import key_bounds, list_base_tables, read_jdbc_table
 
     spark = lake.spark
+    keys = {k.lower(): v for k, v in (keys or {}).items()}
     names = [r["table_name"] for r in list_base_tables(spark, url, schema, properties).collect()]
     counts = []
     for name in sorted(names):
         target = name.lower()
-        df = read_jdbc_table(spark, url, f'{schema}."{name}"', properties)
+        table = f'{schema}."{name}"'
+        key = keys.get(target)
+        if key:
+            lo, hi = key_bounds(spark, url, table, key, properties)
+            df = read_jdbc_table(spark, url, table, properties, column=key, lower=lo or 0, upper=hi or 0,
+                                 slices=slices)
+        else:
+            df = read_jdbc_table(spark, url, table, properties)
         save_table(df.select("*", audit_timestamp(now)), f"bronze.{target}", lake.path("bronze", target))
         counts.append((target, read_table(spark, lake.path("bronze", target)).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from lakeforge.functions.columns import ingestion_timestamp, iso_date, month_text
 from lakeforge.lake import Lake
 from lakeforge.operators.graph import connected_components, star_edges
+from lakeforge.operators.ranking import rank_desc
 from lakeforge.operators.relational import role_suffix, top_k_per_group
 from lakeforge.sinks.tables import save_table
 
@@ -196,15 +197,16 @@ def revenue_by_category(vendas: DataFrame, produtos: DataFrame) -> DataFrame:
 
 
 def seller_monthly_ranking(vendas: DataFrame) -> DataFrame:
-    """Sellers ranked by revenue within each month of sale (ties share a rank, gaps follow)."""
-    from pyspark.sql.window import Window
+    """Sellers ranked by revenue within each month of sale (ties share a rank, gaps follow).
 
+    The rank is computed by :func:`lakeforge.operators.ranking.rank_desc`, so a
+    month with very many sellers is spread over many tasks.
+    """
     rows = vendas.select(
         month_text(sale_date()).alias("month"), "id_vendedor", line_value().alias("v")
     ).where(F.col("month").isNotNull() & F.col("id_vendedor").isNotNull() & F.col("v").isNotNull())
     per_seller = rows.groupBy("month", "id_vendedor").agg(F.count(F.lit(1)).alias("n_sales"), F.sum("v").alias("revenue"))
-    w = Window.partitionBy("month").orderBy(F.col("revenue").desc())
-    return per_seller.withColumn("rank", F.rank().over(w).cast("int"))
+    return rank_desc(per_seller, "month", "revenue").select("month", "id_vendedor", "n_sales", "revenue", "rank")
 
 
 def top_products_per_day(vendas: DataFrame, k: int = 10) -> DataFrame:

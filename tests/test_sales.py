@@ -147,3 +147,18 @@ def test_demand_forecast_covers_every_product(spark, tdir):
     got = {r[0] for r in df.select("id_produto").collect()}
     assert ids <= got
     assert df.where(F.col("predicted_units") < 0).count() == 0
+
+
+def test_rank_desc_matches_window_rank_with_ties_across_slices(spark):
+    from pyspark.sql.window import Window
+
+    from lakeforge.operators.ranking import rank_desc
+
+    # Made-up scores with long runs of ties so that ties span range slices.
+    rows = [(g, i, float((i * 7) % 13 // 3)) for g in ("a", "b") for i in range(200)] + [("c", 1, None)]
+    df = spark.createDataFrame(rows, "g string, id int, v double")
+    got = {(r["g"], r["id"]): r["rank"] for r in rank_desc(df, "g", "v", slices=16).collect()}
+    w = Window.partitionBy("g").orderBy(F.col("v").desc())
+    want = {(r["g"], r["id"]): (r["r"] if r["v"] is not None else None)
+            for r in df.withColumn("r", F.rank().over(w)).collect()}
+    assert got == want

@@ -185,6 +185,23 @@ def series_forecast(raw: DataFrame, train_end: str = "2024-11-29", start: str =
     )
 
 
+def series_gaps(raw: DataFrame) -> DataFrame:
+    """Weekdays between a series' first and last reported day that have no figure.
+
+    Each series' calendar is generated from its own first and last day (a
+    sequence per series, so work follows the series' length) and anti-joined
+    with the days present. Weekends are not gaps; holidays show up as gaps on
+    every series at once, feed losses on one.
+    """
+    series = ["categoria", "especie", "denominacao"]
+    days = current_figures(raw).select(*series, "data")
+    bounds = days.groupBy(*series).agg(F.min("data").alias("first_day"), F.max("data").alias("last_day"))
+    calendar = bounds.select(*series, F.explode(F.sequence("first_day", "last_day")).alias("data")).where(
+        F.dayofweek("data").between(2, 6)
+    )
+    return calendar.join(days, [*series, "data"], "left_anti").withColumnRenamed("data", "missing_day")
+
+
 # ---------------------------------------------------------------- layer jobs
 
 FEED_DDL = "Categoria string, Data string, Denominacao string, Especie string, Quantidade bigint, Valor double"
@@ -318,6 +335,10 @@ def query_month_end_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     return month_end_stock(source(spark, tables_dir))
 
 
+def query_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_gaps(source(spark, tables_dir))
+
+
 def query_series_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series_forecast(source(spark, tables_dir))
 
@@ -396,3 +417,14 @@ WITH c AS (SELECT *, CAST(year(data) AS INTEGER) AS ano, CAST(month(data) AS INT
 SELECT ano, mes, categoria, count(*) AS n_series, max(data) AS last_day, sum(qtd) AS qtd, sum(vlr) AS vlr
 FROM l WHERE rn = 1 GROUP BY 1, 2, 3
 """
+
+SERIES_GAPS_SQL = f"""
+WITH c AS ({CURRENT_FIGURES_SQL}),
+     b AS (SELECT categoria, especie, denominacao, min(data) AS f, max(data) AS l FROM c GROUP BY 1, 2, 3),
+     cal AS (SELECT categoria, especie, denominacao, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS d
+             FROM b)
+SELECT categoria, especie, denominacao, d AS missing_day FROM cal
+WHERE isodow(d) < 6
+  AND NOT EXISTS (SELECT 1 FROM c WHERE c.categoria = cal.categoria AND c.especie = cal.especie
+                  AND c.denominacao = cal.denominacao AND c.data = cal.d)
+"""

@@ -383,6 +383,17 @@ def sales_by_category_month(header: DataFrame, detail: DataFrame, product: DataF
     )
 
 
+def order_status_mix(header: DataFrame) -> DataFrame:
+    """Orders and amount due per month and status, with each status' share of the month's orders."""
+    from pyspark.sql.window import Window
+
+    per_status = header.groupBy(month_text("OrderDate").alias("order_month"), F.col("Status").alias("status")).agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum("TotalDue").cast("decimal(29,4)").alias("total_due")
+    )
+    month = Window.partitionBy("order_month")
+    return per_status.withColumn("share", F.col("n_orders") / F.sum("n_orders").over(month))
+
+
 def order_value_quantiles(header: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and 99th percentile of order value (TotalDue) per month.
 
@@ -522,6 +533,10 @@ def query_sales_by_category_month(spark: SparkSession, tables_dir: str) -> DataF
                                    s("retail_product_category"))
 
 
+def query_order_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_status_mix(source(spark, tables_dir, "order_header"))
+
+
 def query_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_value_quantiles(source(spark, tables_dir, "order_header"))
 
@@ -662,3 +677,10 @@ SELECT c.ProductCategoryID AS id_product_category, r.cur_id AS root_id, CAST(r.d
 FROM retail_product_category c
 LEFT JOIN walk r ON r.start_id = c.ProductCategoryID AND r.parent_id IS NULL
 """
+
+ORDER_STATUS_MIX_SQL = """
+WITH s AS (SELECT strftime(OrderDate, '%Y-%m') AS order_month, Status AS status, count(*) AS n_orders,
+                  CAST(sum(TotalDue) AS DECIMAL(29,4)) AS total_due
+           FROM order_header GROUP BY 1, 2)
+SELECT *, n_orders / sum(n_orders) OVER (PARTITION BY order_month) AS share FROM s
+"""

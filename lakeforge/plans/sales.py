@@ -265,6 +265,41 @@ def audit_sample(spark: SparkSession, path: str, fraction: float = 0.001, seed:
     return df.where(u < F.lit(fraction)).select(*df.columns)
 
 
+def customer_rfm(vendas: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Recency, frequency and monetary value per customer id, each scored 1-5.
+
+    Recency is days from the customer's last sale to the latest sale day in
+    the data (lower is better); frequency is the sales count; monetary the
+    revenue. Scores are quintiles against cut points from ``percentile_approx``
+    over all customers -- one small aggregate instead of a global sort.
+    """
+    rows = vendas.select("id_cliente", sale_date().alias("d"), line_value().alias("v")).where(
+        F.col("id_cliente").isNotNull() & F.col("d").isNotNull()
+    )
+    per_customer = rows.groupBy("id_cliente").agg(
+        F.max("d").alias("last_sale"), F.count(F.lit(1)).alias("frequency"),
+        F.coalesce(F.sum("v"), F.lit(0.0)).alias("monetary"),
+    )
+    latest = rows.agg(F.max("d")).first()[0]
+    scored = per_customer.withColumn("recency", F.datediff(F.lit(latest), F.col("last_sale")))
+    probs = [0.2, 0.4, 0.6, 0.8]
+    cuts = scored.agg(*[F.percentile_approx(c, probs, accuracy).alias(c) for c in ("recency", "frequency", "monetary")]
+                      ).first()
+
+    def quintile(c: str, higher_is_better: bool) -> Column:
+        bucket = F.lit(1)
+        for cut in cuts[c]:
+            bucket = bucket + F.when(F.col(c) > F.lit(cut), 1).otherwise(0)
+        return (bucket if higher_is_better else F.lit(6) - bucket).cast("int")
+
+    return scored.select(
+        "id_cliente", "last_sale", "recency", "frequency", "monetary",
+        quintile("recency", False).alias("r_score"),
+        quintile("frequency", True).alias("f_score"),
+        quintile("monetary", True).alias("m_score"),
+    )
+
+
 # ---------------------------------------------------------------- wide table and dimensions
 
 
@@ -445,6 +480,10 @@ def query_audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_sample(spark, f"{tables_dir.rstrip('/')}/vendas.parquet")
 
 
+def query_customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_rfm(source(spark, tables_dir, "vendas"))
+
+
 def query_wide(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
     s = {n: source(spark, tables_dir, n) for n in ("vendas", "vendedores", "produtos", "clientes")}
     return wide_sales(s["vendas"], s["vendedores"], s["produtos"], s["clientes"], now)

@@ -31,6 +31,7 @@ def tdir(request):
         ("query_daily_totals", "DAILY_TOTALS_SQL"),
         ("query_daily_change", "DAILY_CHANGE_SQL"),
         ("query_month_end_stock", "MONTH_END_STOCK_SQL"),
+        ("query_series_gaps", "SERIES_GAPS_SQL"),
     ],
 )
 def test_queries(spark, tdir, query, sql):

@@ -83,6 +83,7 @@ def test_month_reload_touches_only_that_month(spark):
         ("query_order_month_totals", "ORDER_MONTH_TOTALS_SQL"),
         ("query_sales_by_category_month", "SALES_BY_CATEGORY_MONTH_SQL"),
         ("query_category_rollup", "CATEGORY_ROLLUP_SQL"),
+        ("query_order_status_mix", "ORDER_STATUS_MIX_SQL"),
     ],
 )
 def test_reports(spark, tdir, query, sql):

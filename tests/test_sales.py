@@ -162,3 +162,23 @@ def test_rank_desc_matches_window_rank_with_ties_across_slices(spark):
     want = {(r["g"], r["id"]): (r["r"] if r["v"] is not None else None)
             for r in df.withColumn("r", F.rank().over(w)).collect()}
     assert got == want
+
+
+def test_customer_rfm_scores(spark, tdir):
+    df = S.query_customer_rfm(spark, tdir)
+    exact = {r[0]: r[1:] for r in duck(tdir, f"""
+        SELECT id_cliente, count(*), coalesce(sum(preco_unitario * quantidade), 0) FROM vendas
+        WHERE id_cliente IS NOT NULL AND {S.SALE_DATE_SQL} IS NOT NULL GROUP BY 1""")}
+    got = {r["id_cliente"]: r for r in df.collect()}
+    assert set(got) == set(exact)
+    for cid, (freq, money) in exact.items():
+        r = got[cid]
+        assert r["frequency"] == freq and abs(r["monetary"] - money) < 1e-6 * max(1.0, abs(money))
+        assert all(1 <= r[c] <= 5 for c in ("r_score", "f_score", "m_score"))
+    rows = list(got.values())
+    for a in rows[:50]:
+        for b in rows[:50]:
+            if a["frequency"] > b["frequency"]:
+                assert a["f_score"] >= b["f_score"]
+            if a["recency"] < b["recency"]:
+                assert a["r_score"] >= b["r_score"]

@@ -111,6 +111,21 @@ def register_table(
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
+def _location(spark: SparkSession, name: str) -> str | None:
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if row[0] == "Location":
+            return row[1]
+    return None
+
+
+def ensure_registered(spark: SparkSession, name: str, path: str, schema: T.StructType,
+                      partition_by: list[str] | tuple[str, ...] = ()) -> None:
+    """Make sure ``name`` is registered at ``path`` (and not at some other location)."""
+    if spark.catalog.tableExists(name) and _location(spark, name) == storage.qualify(spark, path):
+        return
+    register_table(spark, name, path, schema, partition_by)
+
+
 # ---------------------------------------------------------------- full overwrite
 
 
@@ -217,8 +232,7 @@ def append_rows(df: DataFrame, name: str, path: str, partition_by: list[str] | t
         return
     old, parts = meta
     merged, added = merge_schema(old, df.schema)
-    if not spark.catalog.tableExists(name):
-        register_table(spark, name, path, old, parts)
+    ensure_registered(spark, name, path, old, parts)
     _grow_table(spark, name, path, merged, added, parts)
     aligned = align(df, merged)
     aligned.select(*_catalog_order(spark, name)).write.insertInto(name)
@@ -276,8 +290,7 @@ def replace_partitions(df: DataFrame, name: str, path: str, predicate: Column,
     if parts != partition_by:
         raise ValueError(f"{name} is partitioned by {parts}, not {partition_by}")
     merged, added = merge_schema(old, df.schema)
-    if not spark.catalog.tableExists(name):
-        register_table(spark, name, path, old, parts)
+    ensure_registered(spark, name, path, old, parts)
 
     # Stage the new rows once, so later steps neither recompute the input nor
     # read from the table they overwrite.

@@ -63,3 +63,14 @@ def test_unknown_quality_tag_is_an_error(spark):
     lake = Lake.scratch(spark, "test-tables")
     with pytest.raises(ValueError):
         materialize_tagged(spark.range(1), "silver.x", lake.path("silver", "x"), "c", "platinum")
+
+
+def test_appends_go_to_this_lake_when_names_are_shared(spark):
+    first = Lake.scratch(spark, "test-tables")
+    second = Lake.scratch(spark, "test-tables")
+    df = spark.createDataFrame([(1, "x")], "k int, s string")
+    save_table(df, "silver.shared", first.path("silver", "shared"))
+    save_table(df, "silver.shared", second.path("silver", "shared"))
+    append_rows(df, "silver.shared", first.path("silver", "shared"))
+    assert read_table(spark, first.path("silver", "shared")).count() == 2
+    assert read_table(spark, second.path("silver", "shared")).count() == 1

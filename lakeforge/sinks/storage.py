@@ -85,3 +85,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of a path, as Spark records table locations."""
     fs, p = _fs_path(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def list_with_times(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """(name, modification time in ms) of the entries directly inside a folder."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [(s.getPath().getName(), int(s.getModificationTime())) for s in fs.listStatus(p)]

@@ -65,8 +65,28 @@ def table_meta(spark: SparkSession, path: str) -> tuple[T.StructType, list[str]]
     return T.StructType.fromJson(meta["schema"]), list(meta["partition_by"])
 
 
+def recover(spark: SparkSession, path: str) -> bool:
+    """Finish a swap that a lost driver left half done; True if a table was restored.
+
+    A staging folder is complete once its metadata file is written, which
+    happens after all its data. If the table folder is missing while such a
+    staging folder exists, the newest one is moved into place.
+    """
+    if storage.exists(spark, path):
+        return False
+    parent, _, leaf = path.rstrip("/").rpartition("/")
+    staging = f"{parent}/_staging"
+    done = [(t, n) for n, t in storage.list_with_times(spark, staging)
+            if n.startswith(f"{leaf}-") and storage.exists(spark, f"{staging}/{n}/{META_FILE}")]
+    if not done:
+        return False
+    storage.rename(spark, f"{staging}/{max(done)[1]}", path)
+    return True
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table by location with its saved schema, columns in written order."""
+    recover(spark, path)
     meta = table_meta(spark, path)
     if meta is None:
         return spark.read.parquet(path)
@@ -159,6 +179,7 @@ def save_table(
     """Replace the rows and schema of ``name`` at ``path``; partitions absent from ``df`` disappear."""
     spark = df.sparkSession
     partition_by = list(partition_by)
+    recover(spark, path)
     stage = _sibling(path, "staging")
     _write_staged(df, stage, partition_by)
     _write_meta(spark, stage, df.schema, partition_by)
@@ -293,8 +314,9 @@ def replace_partitions(df: DataFrame, name: str, path: str, predicate: Column,
     ensure_registered(spark, name, path, old, parts)
 
     # Stage the new rows once, so later steps neither recompute the input nor
-    # read from the table they overwrite.
-    stage = _sibling(path, "staging")
+    # read from the table they overwrite. (Kept apart from full-table staging,
+    # which recovery may move into place.)
+    stage = _sibling(path, "incoming")
     _write_staged(align(df, merged), stage, parts)
     _write_meta(spark, stage, merged, parts)
     staged = read_table(spark, stage)

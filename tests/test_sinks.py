@@ -74,3 +74,18 @@ def test_appends_go_to_this_lake_when_names_are_shared(spark):
     append_rows(df, "silver.shared", first.path("silver", "shared"))
     assert read_table(spark, first.path("silver", "shared")).count() == 2
     assert read_table(spark, second.path("silver", "shared")).count() == 1
+
+
+def test_half_done_swap_is_rolled_forward(spark):
+    from lakeforge.sinks import storage
+    from lakeforge.sinks.tables import _sibling, _write_meta, _write_staged
+
+    lake = Lake.scratch(spark, "test-tables")
+    path = lake.path("silver", "swap")
+    save_table(spark.range(5), "silver.swap", path)
+    # A second run staged its rows, moved the old table aside, then its driver was lost.
+    stage = _sibling(path, "staging")
+    _write_staged(spark.range(7), stage, [])
+    _write_meta(spark, stage, spark.range(7).schema, [])
+    storage.rename(spark, path, _sibling(path, "trash"))
+    assert read_table(spark, path).count() == 7

@@ -648,3 +648,8 @@ WITH RECURSIVE keys AS (
   comp AS (SELECT id, min(other) AS cluster_id, count(DISTINCT other) AS cluster_size FROM reach GROUP BY id)
 SELECT id AS id_cliente, cluster_id, cluster_size FROM comp WHERE cluster_size >= 2
 """
+
+HEAVY_CUSTOMERS_SQL = """
+WITH c AS (SELECT id_cliente, count(*) AS n FROM vendas WHERE id_cliente IS NOT NULL GROUP BY 1)
+SELECT id_cliente, CAST(n AS DOUBLE) AS approx_rows FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
+"""

@@ -49,8 +49,8 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--property", action="append", help="connection option key=value (user, password, driver)")
     s.add_argument("--key", action="append", help="table=numeric key column, to read that table in slices")
     s.add_argument("--slices", type=int, default=8)
-    s = job("retail-silver", "build dim_customer, dim_product and fact_orders from a folder of source tables")
-    s.add_argument("--tables", required=True)
+    s = job("retail-silver", "build dim_customer, dim_product and fact_orders")
+    s.add_argument("--tables", help="folder of source table exports; without it, the lake's bronze copies")
     s.add_argument("--partition-by", default="order_date")
     job("retail-gold", "publish the silver dimensions and fact to gold")
     s = job("retail-reload-month", "rebuild one month (YYYY-MM) of the partitioned fact")
@@ -91,8 +91,9 @@ def main(argv: list[str] | None = None) -> None:
         retail.snapshot_to_bronze(lake, args.jdbc_url, args.schema, _pairs(args.property), keys=_pairs(args.key),
                                   slices=args.slices).show(truncate=False)
     elif args.job == "retail-silver":
-        retail.build_silver_dimensions(lake, args.tables)
-        retail.build_silver_fact(lake, args.tables, partition_by=tuple(args.partition_by.split(",")))
+        tables = args.tables or lake
+        retail.build_silver_dimensions(lake, tables)
+        retail.build_silver_fact(lake, tables, partition_by=tuple(args.partition_by.split(",")))
     elif args.job == "retail-gold":
         for table in ("dim_customer", "dim_product", "fact_orders"):
             retail.publish_gold(lake, table)

@@ -45,6 +45,20 @@ def _reader(spark: SparkSession, tables_dir: str):
     return read
 
 
+def tables_reader(spark: SparkSession, tables):
+    """A function from source table name to DataFrame.
+
+    ``tables`` is a folder of ``<name>.parquet`` exports, or a :class:`Lake`
+    whose bronze layer holds the copies made by :func:`snapshot_to_bronze`
+    (read by location), or already such a function.
+    """
+    if callable(tables):
+        return tables
+    if isinstance(tables, Lake):
+        return lambda name: tables.read("bronze", name.lower())
+    return _reader(spark, tables)
+
+
 # ---------------------------------------------------------------- customer dimension
 
 CUSTOMER_COLUMNS = [
@@ -239,24 +253,20 @@ def snapshot_to_bronze(lake: Lake, url: str, schema: str, properties: dict[str,
 
 
 
-def build_silver_dimensions(lake: Lake, tables_dir: str, now: datetime | None = None) -> None:
-    spark = lake.spark
-    customer = dim_customer(
-        source(spark, tables_dir, "retail_customer"),
-        source(spark, tables_dir, "retail_customer_address"),
-        source(spark, tables_dir, "retail_address"),
-        now,
-    )
+def build_silver_dimensions(lake: Lake, tables, now: datetime | None = None) -> None:
+    """Build silver.dim_customer and silver.dim_product from ``tables`` (see :func:`tables_reader`)."""
+    read = tables_reader(lake.spark, tables)
+    customer = dim_customer(read("retail_customer"), read("retail_customer_address"), read("retail_address"), now)
     save_table(customer, "silver.dim_customer", lake.path("silver", "dim_customer"))
-    product = dim_product(source(spark, tables_dir, "retail_product"),
-                          source(spark, tables_dir, "retail_product_category"), now)
+    product = dim_product(read("retail_product"), read("retail_product_category"), now)
     save_table(product, "silver.dim_product", lake.path("silver", "dim_product"))
 
 
-def build_silver_fact(lake: Lake, tables_dir: str, now: datetime | None = None,
+def build_silver_fact(lake: Lake, tables, now: datetime | None = None,
                       partition_by: tuple[str, ...] = ("order_date",)) -> None:
-    spark = lake.spark
-    fact = fact_orders(source(spark, tables_dir, "order_header"), source(spark, tables_dir, "order_detail"), now)
+    """Build silver.fact_orders from ``tables`` (see :func:`tables_reader`), partitioned as given."""
+    read = tables_reader(lake.spark, tables)
+    fact = fact_orders(read("order_header"), read("order_detail"), now)
     save_table(fact, "silver.fact_orders", lake.path("silver", "fact_orders"), partition_by)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeforge.functions.columns import ingestion_timestamp, iso_date, month_text
-from lakeforge.lake import Lake
+from lakeforge.lake import Lake, ensure_checkpoint_dir
 from lakeforge.operators.graph import connected_components, star_edges
 from lakeforge.operators.ranking import rank_desc
 from lakeforge.operators.relational import role_suffix, top_k_per_group
@@ -119,18 +119,21 @@ def late_arrivals(vendas: DataFrame) -> DataFrame:
 def orphan_report(vendas: DataFrame, clientes: DataFrame, produtos: DataFrame, vendedores: DataFrame) -> DataFrame:
     """Ids on sales rows that match no row of their dimension snapshot.
 
-    Sales are first reduced to one count per id, so only distinct ids meet
-    the dimensions.
+    One scan of the sales: the three ids of each row are stacked into
+    (dimension, id) pairs and counted, so only distinct ids meet the
+    dimensions.
     """
-    parts = []
-    for dim, table in (("cliente", clientes), ("produto", produtos), ("vendedor", vendedores)):
-        key = f"id_{dim}"
-        counts = vendas.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n_sales"))
-        known = table.select(key).distinct()
-        parts.append(counts.join(known, key, "left_anti").select(
-            F.lit(dim).alias("dimension"), F.col(key).alias("missing_id"), "n_sales"
-        ))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    pairs = vendas.select(F.expr(
+        "stack(3, 'cliente', id_cliente, 'produto', id_produto, 'vendedor', id_vendedor) AS (dimension, missing_id)"
+    )).where(F.col("missing_id").isNotNull())
+    counts = pairs.groupBy("dimension", "missing_id").agg(F.count(F.lit(1)).alias("n_sales"))
+    known = (
+        clientes.select(F.lit("cliente").alias("dimension"), F.col("id_cliente").alias("missing_id"))
+        .unionByName(produtos.select(F.lit("produto").alias("dimension"), F.col("id_produto").alias("missing_id")))
+        .unionByName(vendedores.select(F.lit("vendedor").alias("dimension"), F.col("id_vendedor").alias("missing_id")))
+        .distinct()
+    )
+    return counts.join(known, ["dimension", "missing_id"], "left_anti")
 
 
 # ---------------------------------------------------------------- validation
@@ -243,13 +246,15 @@ def heavy_customers(vendas: DataFrame, share: float = 0.01) -> DataFrame:
     """Customer ids holding at least ``share`` of all sales rows, with their row counts.
 
     Counts are exact (a map-side combined aggregate), which is within any
-    approximation allowance; the total is one extra aggregate.
+    approximation allowance. The per-id counts are materialised once; the
+    total is summed from them, so the sales are scanned once.
     """
-    rows = vendas.where(F.col("id_cliente").isNotNull())
-    total = rows.count()
-    return rows.groupBy("id_cliente").agg(F.count(F.lit(1)).cast("double").alias("approx_rows")).where(
-        F.col("approx_rows") >= F.lit(share * total)
-    )
+    ensure_checkpoint_dir(vendas.sparkSession)
+    counts = vendas.where(F.col("id_cliente").isNotNull()).groupBy("id_cliente").agg(
+        F.count(F.lit(1)).cast("double").alias("approx_rows")
+    ).checkpoint()
+    total = counts.agg(F.sum("approx_rows")).first()[0] or 0.0
+    return counts.where(F.col("approx_rows") >= F.lit(share * total))
 
 
 def audit_sample(spark: SparkSession, path: str, fraction: float = 0.001, seed: int = 7) -> DataFrame:
@@ -273,14 +278,15 @@ def customer_rfm(vendas: DataFrame, accuracy: int = 10000) -> DataFrame:
     revenue. Scores are quintiles against cut points from ``percentile_approx``
     over all customers -- one small aggregate instead of a global sort.
     """
+    ensure_checkpoint_dir(vendas.sparkSession)
     rows = vendas.select("id_cliente", sale_date().alias("d"), line_value().alias("v")).where(
         F.col("id_cliente").isNotNull() & F.col("d").isNotNull()
     )
     per_customer = rows.groupBy("id_cliente").agg(
         F.max("d").alias("last_sale"), F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("v"), F.lit(0.0)).alias("monetary"),
-    )
-    latest = rows.agg(F.max("d")).first()[0]
+    ).checkpoint()
+    latest = per_customer.agg(F.max("last_sale")).first()[0]
     scored = per_customer.withColumn("recency", F.datediff(F.lit(latest), F.col("last_sale")))
     probs = [0.2, 0.4, 0.6, 0.8]
     cuts = scored.agg(*[F.percentile_approx(c, probs, accuracy).alias(c) for c in ("recency", "frequency", "monetary")]
@@ -398,16 +404,17 @@ def demand_forecast(vendas: DataFrame, produtos: DataFrame, history_days: int =
     the latest sale day (days without sales count as zero) times
     ``horizon_days``. Products in the snapshot without recent sales forecast 0.
     """
-    rows = vendas.select(sale_date().alias("d"), "id_produto", "quantidade").where(
+    ensure_checkpoint_dir(vendas.sparkSession)
+    daily = vendas.select(sale_date().alias("d"), "id_produto", "quantidade").where(
         F.col("d").isNotNull() & F.col("id_produto").isNotNull()
-    )
-    last_day = rows.agg(F.max("d")).first()[0]
+    ).groupBy("id_produto", "d").agg(F.sum("quantidade").alias("quantidade")).checkpoint()
+    last_day = daily.agg(F.max("d")).first()[0]
     if last_day is None:
         return produtos.sparkSession.createDataFrame(
             [], "id_produto bigint, forecast_start date, forecast_end date, predicted_units double"
         )
     last = F.lit(last_day).cast("date")
-    recent = rows.where(F.col("d") > F.date_sub(last, history_days))
+    recent = daily.where(F.col("d") > F.date_sub(last, history_days))
     per_product = recent.groupBy("id_produto").agg(F.sum("quantidade").alias("units"))
     ids = produtos.select("id_produto").unionByName(per_product.select("id_produto")).distinct()
     return ids.join(per_product, "id_produto", "left").select(

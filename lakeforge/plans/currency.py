@@ -283,18 +283,21 @@ def quarantine_malformed_dates(lake: Lake, raw: DataFrame) -> None:
 
 
 def query_bronze_refresh(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Refresh the rolling window of an empty bronze series and read it back."""
     lake = Lake.scratch(spark, "currency")
     refresh_bronze(lake, source(spark, tables_dir), as_of)
     return lake.read("bronze", "circulacao")
 
 
 def query_bronze_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the whole deduplicated history into bronze and read it back."""
     lake = Lake.scratch(spark, "currency")
     rebuild_bronze(lake, source(spark, tables_dir))
     return lake.read("bronze", "circulacao")
 
 
 def query_gold_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild gold from all of bronze and read it back."""
     lake = Lake.scratch(spark, "currency")
     rebuild_bronze(lake, source(spark, tables_dir))
     rebuild_gold(lake)
@@ -302,44 +305,54 @@ def query_gold_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def query_distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct six-field feed record; revised figures stay separate rows."""
     return distinct_feed_records(source(spark, tables_dir))
 
 
 def query_rolling_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every valid feed date as a run date, the two months a refresh replaces."""
     return rolling_windows(source(spark, tables_dir))
 
 
 def query_year_month_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct date text with its year and month (NULL when not ISO)."""
     return year_month_of_dates(source(spark, tables_dir))
 
 
 def query_malformed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine feed records with unusable dates and return them."""
     lake = Lake.scratch(spark, "currency")
     quarantine_malformed_dates(lake, source(spark, tables_dir))
     return lake.read("bronze", "circulacao_quarantine")
 
 
 def query_revised_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series-days whose figures changed between downloads."""
     return revised_figures(source(spark, tables_dir))
 
 
 def query_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money in circulation per day and category from the current figures."""
     return daily_totals(source(spark, tables_dir))
 
 
 def query_daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day change of every series."""
     return daily_change(source(spark, tables_dir))
 
 
 def query_month_end_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money in circulation at each month's end per category."""
     return month_end_stock(source(spark, tables_dir))
 
 
 def query_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekdays missing inside each series."""
     return series_gaps(source(spark, tables_dir))
 
 
 def query_series_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """December 2024 forecast of pieces in circulation per series and day."""
     return series_forecast(source(spark, tables_dir))
 
 

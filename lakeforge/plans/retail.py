@@ -442,10 +442,12 @@ def fact_orders_enriched(fact: DataFrame, dim_prod: DataFrame, dim_cust: DataFra
 
 
 def query_customer_full_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each retail customer's id and full name."""
     return customer_names(source(spark, tables_dir, "retail_customer"))
 
 
 def query_customer_primary_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The address each customer's dimension row takes from the bridge."""
     return primary_address(source(spark, tables_dir, "retail_customer_address"))
 
 
@@ -457,6 +459,7 @@ def query_dim_customer(spark: SparkSession, tables_dir: str, now: datetime | Non
 
 
 def query_dim_product(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
+    """Build silver.dim_product in a fresh lake and read it back."""
     lake = Lake.scratch(spark, "retail")
     product = dim_product(source(spark, tables_dir, "retail_product"),
                           source(spark, tables_dir, "retail_product_category"), now)
@@ -465,17 +468,20 @@ def query_dim_product(spark: SparkSession, tables_dir: str, now: datetime | None
 
 
 def query_dropped_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products the product dimension drops, with the reason."""
     return dropped_products(source(spark, tables_dir, "retail_product"),
                             source(spark, tables_dir, "retail_product_category"))
 
 
 def query_fact_orders(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
+    """Build the order-date partitioned silver.fact_orders in a fresh lake and read it back."""
     lake = Lake.scratch(spark, "retail")
     build_silver_fact(lake, tables_dir, now)
     return lake.read("silver", "fact_orders").select(*FACT_ORDER)
 
 
 def query_gold_dim_customer(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
+    """Build silver.dim_customer, publish it to gold and read gold back."""
     lake = Lake.scratch(spark, "retail")
     build_silver_dimensions(lake, tables_dir, now)
     publish_gold(lake, "dim_customer", now)
@@ -483,6 +489,7 @@ def query_gold_dim_customer(spark: SparkSession, tables_dir: str, now: datetime
 
 
 def query_gold_dim_product(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
+    """Build silver.dim_product, publish it to gold and read gold back."""
     lake = Lake.scratch(spark, "retail")
     build_silver_dimensions(lake, tables_dir, now)
     publish_gold(lake, "dim_product", now)
@@ -490,6 +497,7 @@ def query_gold_dim_product(spark: SparkSession, tables_dir: str, now: datetime |
 
 
 def query_gold_fact_orders(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
+    """Build silver.fact_orders, publish it to gold with the same partitioning, read gold back."""
     lake = Lake.scratch(spark, "retail")
     build_silver_fact(lake, tables_dir, now)
     publish_gold(lake, "fact_orders", now)
@@ -510,6 +518,7 @@ def query_fact_orders_month_reload(spark: SparkSession, tables_dir: str, month:
 
 
 def query_fact_orders_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with product and customer attributes, lines without dimension rows kept."""
     s = _reader(spark, tables_dir)
     return fact_orders_enriched(
         fact_orders(s("order_header"), s("order_detail")),
@@ -519,39 +528,47 @@ def query_fact_orders_enriched(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def query_orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines without a header and headers without lines."""
     return orphan_order_lines(source(spark, tables_dir, "order_header"), source(spark, tables_dir, "order_detail"))
 
 
 def query_customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: orders, amount due, first and last order, city."""
     s = _reader(spark, tables_dir)
     return customer_order_summary(s("retail_customer"), s("retail_customer_address"), s("retail_address"),
                                   s("order_header"))
 
 
 def query_customers_without_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose dimension row lacks address details, and why."""
     s = _reader(spark, tables_dir)
     return customers_without_address(s("retail_customer"), s("retail_customer_address"), s("retail_address"))
 
 
 def query_order_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly order counts and amounts, header amounts counted once per order."""
     return order_month_totals(source(spark, tables_dir, "order_header"), source(spark, tables_dir, "order_detail"))
 
 
 def query_sales_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and line totals per product category and order month."""
     s = _reader(spark, tables_dir)
     return sales_by_category_month(s("order_header"), s("order_detail"), s("retail_product"),
                                    s("retail_product_category"))
 
 
 def query_order_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and amount due per month and status, with each status' share."""
     return order_status_mix(source(spark, tables_dir, "order_header"))
 
 
 def query_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of order value per month."""
     return order_value_quantiles(source(spark, tables_dir, "order_header"))
 
 
 def query_category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product category's root, depth and root-to-category path."""
     return category_rollup(source(spark, tables_dir, "retail_product_category"))
 
 

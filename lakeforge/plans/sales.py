@@ -429,86 +429,106 @@ def demand_forecast(vendas: DataFrame, produtos: DataFrame, history_days: int =
 
 
 def query_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales count, units and revenue per valid sale day."""
     return daily_revenue(source(spark, tables_dir, "vendas"))
 
 
 def query_customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer id: sales, units, revenue, first and last sale day."""
     return customer_totals(source(spark, tables_dir, "vendas"))
 
 
 def query_distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct landed record with first landing time and copy count."""
     return distinct_records(source(spark, tables_dir, "vendas"))
 
 
 def query_repeated_order_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order numbers shared by different records."""
     return repeated_order_numbers(source(spark, tables_dir, "vendas"))
 
 
 def query_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per landing day and days between sale and landing."""
     return late_arrivals(source(spark, tables_dir, "vendas"))
 
 
 def query_orphan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales ids without a row in their dimension snapshot, with row counts."""
     s = {n: source(spark, tables_dir, n) for n in ("vendas", "clientes", "produtos", "vendedores")}
     return orphan_report(s["vendas"], s["clientes"], s["produtos"], s["vendedores"])
 
 
 def query_quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the sales; write clean and quarantined rows; return the quarantined ones."""
     lake = Lake.scratch(spark, "sales")
     quarantine_bad_rows(lake, source(spark, tables_dir, "vendas"))
     return lake.read("bronze", "vendas_quarantine")
 
 
 def query_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, units and revenue per normalised product category."""
     return revenue_by_category(source(spark, tables_dir, "vendas"), source(spark, tables_dir, "produtos"))
 
 
 def query_seller_monthly_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sellers ranked by revenue within each month of sale."""
     return seller_monthly_ranking(source(spark, tables_dir, "vendas"))
 
 
 def query_top_products_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling products by units on each sale day."""
     return top_products_per_day(source(spark, tables_dir, "vendas"))
 
 
 def query_distinct_customers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per sale day."""
     return distinct_customers_approx(source(spark, tables_dir, "vendas"))
 
 
 def query_line_value_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of line value per month."""
     return line_value_quantiles_approx(source(spark, tables_dir, "vendas"))
 
 
 def query_heavy_customers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids holding at least one percent of all sales rows."""
     return heavy_customers(source(spark, tables_dir, "vendas"))
 
 
 def query_audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable 0.1% Bernoulli sample of the landed sales rows."""
     return audit_sample(spark, f"{tables_dir.rstrip('/')}/vendas.parquet")
 
 
 def query_customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer with quintile scores."""
     return customer_rfm(source(spark, tables_dir, "vendas"))
 
 
 def query_wide(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
+    """The 31-column wide sales table."""
     s = {n: source(spark, tables_dir, n) for n in ("vendas", "vendedores", "produtos", "clientes")}
     return wide_sales(s["vendas"], s["vendedores"], s["produtos"], s["clientes"], now)
 
 
 def query_role_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer snapshot with role-suffixed column names."""
     return role_suffix(source(spark, tables_dir, "clientes").select(*CUSTOMER_COLUMNS), "id_cliente", "cliente")
 
 
 def query_contact_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer snapshot with cleaned names, cities and emails, repeats removed."""
     return normalize_contacts(source(spark, tables_dir, "clientes"))
 
 
 def query_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids linked through shared emails or phones, with cluster id and size."""
     return duplicate_clusters(source(spark, tables_dir, "clientes"))
 
 
 def query_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-week units forecast per product."""
     return demand_forecast(source(spark, tables_dir, "vendas"), source(spark, tables_dir, "produtos"))
 
 

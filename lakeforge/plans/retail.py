@@ -61,13 +61,6 @@ def tables_reader(spark: SparkSession, tables):
 
 # ---------------------------------------------------------------- customer dimension
 
-CUSTOMER_COLUMNS = [
-    ("CustomerID", "id_customer"),
-    ("Title", "title"),
-    ("CompanyName", "company_name"),
-    ("EmailAddress", "email"),
-    ("Phone", "phone"),
-]
 ADDRESS_COLUMNS = [
     ("AddressID", "id_address"),
     ("AddressLine1", "address_line_1"),

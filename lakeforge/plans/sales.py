@@ -39,7 +39,6 @@ CUSTOMER_COLUMNS = ["id_cliente", "primeiro_nome", "ultimo_nome", "email", "ende
 SELLER_COLUMNS = ["id_vendedor", "primeiro_nome", "ultimo_nome", "email", "endereco", "bairro", "cidade", "estado",
                   "pais", "numero_telefone", "data_admissao"]
 PRODUCT_COLUMNS = ["id_produto", "nome_produto", "categoria_produto", "data_cadastro"]
-DIMENSION_COLUMNS = {"clientes": CUSTOMER_COLUMNS, "vendedores": SELLER_COLUMNS, "produtos": PRODUCT_COLUMNS}
 
 
 def source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -20,12 +20,15 @@ LAYERS = ("landing", "bronze", "silver", "gold")
 def shared_work_dir(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; a session without one is refused rather
-    than silently falling back to a machine-local folder.
+    Read from ``spark.checkpoint.dir``. Where a session leaves it unset, a
+    folder under the session's warehouse directory (the catalog's shared
+    table storage) is set as the checkpoint directory and used.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at storage every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_lakeforge_work")
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 

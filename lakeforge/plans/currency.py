@@ -155,6 +155,25 @@ def month_end_stock(raw: DataFrame) -> DataFrame:
     )
 
 
+def denomination_mix(raw: DataFrame) -> DataFrame:
+    """Each denomination's share of the money in circulation per month and category.
+
+    Every series counts at its last reported day of the month (as in
+    :func:`month_end_stock`); series of the same denomination are summed.
+    """
+    from pyspark.sql.window import Window
+
+    cur = current_figures(raw).withColumns({"ano": F.year("data").cast("int"), "mes": F.month("data").cast("int")})
+    last = cur.groupBy("categoria", "especie", "denominacao", "ano", "mes").agg(
+        F.max(F.struct("data", "qtd", "vlr")).alias("l")
+    )
+    per_denomination = last.groupBy("ano", "mes", "categoria", "denominacao").agg(
+        F.sum("l.qtd").alias("qtd"), F.sum("l.vlr").alias("vlr")
+    )
+    month = Window.partitionBy("ano", "mes", "categoria")
+    return per_denomination.withColumn("share", F.col("vlr") / F.sum("vlr").over(month))
+
+
 def series_forecast(raw: DataFrame, train_end: str = "2024-11-29", start: str = "2024-12-02",
                     end: str = "2024-12-31", lookback: int = 60, damping: float = 0.5) -> DataFrame:
     """Forecast pieces in circulation of every series for the days in [start, end].
@@ -346,6 +365,11 @@ def query_month_end_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     return month_end_stock(source(spark, tables_dir))
 
 
+def query_denomination_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each denomination's share of the money in circulation per month and category."""
+    return denomination_mix(source(spark, tables_dir))
+
+
 def query_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekdays missing inside each series."""
     return series_gaps(source(spark, tables_dir))
@@ -441,3 +465,13 @@ WHERE isodow(d) < 6
   AND NOT EXISTS (SELECT 1 FROM c WHERE c.categoria = cal.categoria AND c.especie = cal.especie
                   AND c.denominacao = cal.denominacao AND c.data = cal.d)
 """
+
+DENOMINATION_MIX_SQL = f"""
+WITH c AS (SELECT *, CAST(year(data) AS INTEGER) AS ano, CAST(month(data) AS INTEGER) AS mes
+           FROM ({CURRENT_FIGURES_SQL}) x),
+     l AS (SELECT *, row_number() OVER (PARTITION BY categoria, especie, denominacao, ano, mes
+                                        ORDER BY data DESC) AS rn FROM c),
+     d AS (SELECT ano, mes, categoria, denominacao, sum(qtd) AS qtd, sum(vlr) AS vlr FROM l WHERE rn = 1
+           GROUP BY 1, 2, 3, 4)
+SELECT *, vlr / sum(vlr) OVER (PARTITION BY ano, mes, categoria) AS share FROM d
+"""

@@ -420,6 +420,29 @@ def category_rollup(category: DataFrame) -> DataFrame:
     )
 
 
+def category_margin(product: DataFrame, category: DataFrame) -> DataFrame:
+    """List price, standard cost and margin of the products of each category, with its root.
+
+    Products without a known category are left out, as in the product dimension.
+    """
+    roots = category_rollup(category).select("id_product_category", "root_id")
+    names = category.select(F.col("ProductCategoryID").alias("id_product_category"), F.col("Name").alias("category_name"))
+    root_names = category.select(F.col("ProductCategoryID").alias("root_id"), F.col("Name").alias("root_name"))
+    per_category = product.groupBy(F.col("ProductCategoryID").alias("id_product_category")).agg(
+        F.count(F.lit(1)).alias("n_products"),
+        F.avg("ListPrice").cast("decimal(19,4)").alias("avg_list_price"),
+        F.avg("StandardCost").cast("decimal(19,4)").alias("avg_standard_cost"),
+        F.avg(F.col("ListPrice") - F.col("StandardCost")).cast("decimal(19,4)").alias("avg_margin"),
+    )
+    return (
+        per_category.join(names, "id_product_category")
+        .join(roots, "id_product_category", "left")
+        .join(root_names, "root_id", "left")
+        .select("id_product_category", "category_name", "root_id", "root_name", "n_products",
+                "avg_list_price", "avg_standard_cost", "avg_margin")
+    )
+
+
 def fact_orders_enriched(fact: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> DataFrame:
     """Order lines with product and customer attributes for reporting; lines whose
     dimension rows are missing are kept with NULL attributes."""
@@ -560,6 +583,11 @@ def query_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return order_value_quantiles(source(spark, tables_dir, "order_header"))
 
 
+def query_category_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List price, cost and margin per product category, with the category's root."""
+    return category_margin(source(spark, tables_dir, "retail_product"), source(spark, tables_dir, "retail_product_category"))
+
+
 def query_category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product category's root, depth and root-to-category path."""
     return category_rollup(source(spark, tables_dir, "retail_product_category"))
@@ -704,3 +732,17 @@ WITH s AS (SELECT strftime(OrderDate, '%Y-%m') AS order_month, Status AS status,
            FROM order_header GROUP BY 1, 2)
 SELECT *, n_orders / sum(n_orders) OVER (PARTITION BY order_month) AS share FROM s
 """
+
+CATEGORY_MARGIN_SQL = f"""
+WITH r AS ({CATEGORY_ROLLUP_SQL}),
+     p AS (SELECT ProductCategoryID AS id_product_category, count(*) AS n_products,
+                  CAST(avg(ListPrice) AS DECIMAL(19,4)) AS avg_list_price,
+                  CAST(avg(StandardCost) AS DECIMAL(19,4)) AS avg_standard_cost,
+                  CAST(avg(ListPrice - StandardCost) AS DECIMAL(19,4)) AS avg_margin
+           FROM retail_product GROUP BY 1)
+SELECT p.id_product_category, c.Name AS category_name, r.root_id, rc.Name AS root_name, p.n_products,
+       p.avg_list_price, p.avg_standard_cost, p.avg_margin
+FROM p JOIN retail_product_category c ON c.ProductCategoryID = p.id_product_category
+LEFT JOIN r ON r.id_product_category = p.id_product_category
+LEFT JOIN retail_product_category rc ON rc.ProductCategoryID = r.root_id
+"""

@@ -84,6 +84,7 @@ def test_month_reload_touches_only_that_month(spark):
         ("query_sales_by_category_month", "SALES_BY_CATEGORY_MONTH_SQL"),
         ("query_category_rollup", "CATEGORY_ROLLUP_SQL"),
         ("query_order_status_mix", "ORDER_STATUS_MIX_SQL"),
+        ("query_category_margin", "CATEGORY_MARGIN_SQL"),
     ],
 )
 def test_reports(spark, tdir, query, sql):

@@ -348,5 +348,6 @@ def replace_partitions(df: DataFrame, name: str, path: str, predicate: Column,
         finally:
             spark.catalog.dropTempView(view)
     storage.delete_own(spark, stage)
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    # The catalog already knows the written partitions (inserts register them,
+    # static overwrites drop emptied ones), so no listing of the whole table.
     spark.catalog.refreshTable(name)

@@ -79,6 +79,9 @@ def test_incremental_refresh_sequence(spark):
     assert left.where("ano = 2024 AND mes = 12").count() == 0
     assert left.where("ano = 2025 AND mes = 1").count() == 0
     assert left.where("ano = 2024 AND mes = 11").count() > 0
+    # Reading by name sees the same partitions as reading by location.
+    assert spark.table(C.BRONZE).count() == left.count()
+    assert spark.table(C.BRONZE).where("ano = 2024 AND mes = 12").count() == 0
 
 
 def test_replace_rejects_rows_outside_and_adds_columns(spark):

@@ -302,24 +302,29 @@ def replace_partitions(df: DataFrame, name: str, path: str, predicate: Column,
     """
     spark = df.sparkSession
     partition_by = list(partition_by)
-    _check_inside(df, predicate)
     meta = table_meta(spark, path)
     if meta is None:
+        _check_inside(df, predicate)
         save_table(df, name, path, partition_by)
         return
     old, parts = meta
     if parts != partition_by:
         raise ValueError(f"{name} is partitioned by {parts}, not {partition_by}")
     merged, added = merge_schema(old, df.schema)
-    ensure_registered(spark, name, path, old, parts)
 
-    # Stage the new rows once, so later steps neither recompute the input nor
+    # Stage the new rows once, so the input is read once and later steps never
     # read from the table they overwrite. (Kept apart from full-table staging,
     # which recovery may move into place.)
     stage = _sibling(path, "incoming")
     _write_staged(align(df, merged), stage, parts)
     _write_meta(spark, stage, merged, parts)
     staged = read_table(spark, stage)
+    try:
+        _check_inside(staged, predicate)
+    except RowsOutsidePredicate:
+        storage.delete_own(spark, stage)
+        raise
+    ensure_registered(spark, name, path, old, parts)
 
     part_cols = [F.col(f"`{c}`") for c in parts]
     existing = {tuple(r) for r in read_table(spark, path).filter(predicate).select(*part_cols).distinct().collect()}

@@ -396,7 +396,7 @@ def duplicate_clusters(clientes: DataFrame) -> DataFrame:
     )
 
 
-def demand_forecast(vendas: DataFrame, produtos: DataFrame, history_days: int = 28, horizon_days: int = 7) -> DataFrame:
+def demand_forecast(vendas: DataFrame, produtos: DataFrame, history_days: int = 56, horizon_days: int = 7) -> DataFrame:
     """Next-week units per product from recent daily demand.
 
     The forecast is the mean daily units over the ``history_days`` days up to

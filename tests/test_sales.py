@@ -182,3 +182,26 @@ def test_customer_rfm_scores(spark, tdir):
                 assert a["f_score"] >= b["f_score"]
             if a["recency"] < b["recency"]:
                 assert a["r_score"] >= b["r_score"]
+
+
+def test_demand_forecast_beats_previous_week_on_held_out_week(spark):
+    from datetime import timedelta
+
+    v = spark.read.parquet(f"{tables('sf0.01')}/vendas.parquet")
+    p = spark.read.parquet(f"{tables('sf0.01')}/produtos.parquet")
+    day = S.sale_date()
+    last = v.select(day.alias("d")).agg(F.max("d")).first()[0]
+    cut = last - timedelta(days=7)
+    known = v.where(F.col("id_produto").isNotNull())
+
+    def units(lo, hi, name):
+        return known.where((day > F.lit(lo)) & (day <= F.lit(hi))).groupBy("id_produto").agg(
+            F.sum("quantidade").alias(name))
+
+    held_out = units(cut, last, "actual")
+    naive = units(cut - timedelta(days=7), cut, "naive")
+    fc = S.demand_forecast(v.where(day <= F.lit(cut)), p)
+    j = fc.join(held_out, "id_produto", "left").join(naive, "id_produto", "left").fillna(0, ["actual", "naive"])
+    r = j.agg(F.avg(F.abs(F.col("predicted_units") - F.col("actual"))).alias("mae"),
+              F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mae")).first()
+    assert r["mae"] <= r["naive_mae"]

@@ -380,7 +380,7 @@ def query_series_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series_forecast(source(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in plain SQL
 # Plain SQL over the source table, registered as a view under its own name,
 # stating what the queries above return. Used by the tests with DuckDB.
 

@@ -593,7 +593,7 @@ def query_category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_rollup(source(spark, tables_dir, "retail_product_category"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in plain SQL
 # Plain SQL over the source tables, registered as views under their own names,
 # stating what the queries above return. Used by the tests with DuckDB.
 

@@ -531,7 +531,7 @@ def query_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand_forecast(source(spark, tables_dir, "vendas"), source(spark, tables_dir, "produtos"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in plain SQL
 # Plain SQL over the source tables, registered as views under their own names,
 # stating what the queries above return. Used by the tests with DuckDB.
 

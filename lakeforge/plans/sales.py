@@ -211,6 +211,31 @@ def seller_monthly_ranking(vendas: DataFrame) -> DataFrame:
     return rank_desc(per_seller, "month", "revenue").select("month", "id_vendedor", "n_sales", "revenue", "rank")
 
 
+def seller_retention(vendas: DataFrame) -> DataFrame:
+    """Per month of sale: active sellers, and how many of them sell again the next month.
+
+    Active seller-months are reduced to distinct pairs first; retention is a
+    join of each pair with the same seller's next month, so no group of sellers
+    is gathered in one place. The latest month has no next month in the data
+    and reports NULL retention.
+    """
+    active = vendas.select(
+        F.trunc(sale_date(), "MM").alias("m"), "id_vendedor"
+    ).where(F.col("m").isNotNull() & F.col("id_vendedor").isNotNull()).distinct()
+    nxt = active.select(F.add_months("m", -1).alias("m"), "id_vendedor", F.lit(1).alias("again"))
+    latest = active.agg(F.max("m")).first()[0]
+    joined = active.join(nxt, ["m", "id_vendedor"], "left")
+    return joined.groupBy("m").agg(
+        F.count(F.lit(1)).alias("active_sellers"),
+        F.count("again").alias("retained_sellers"),
+    ).select(
+        F.date_format("m", "yyyy-MM").alias("month"),
+        "active_sellers",
+        F.when(F.col("m") < F.lit(latest), F.col("retained_sellers")).cast("bigint").alias("retained_sellers"),
+        F.when(F.col("m") < F.lit(latest), F.col("retained_sellers") / F.col("active_sellers")).alias("retention"),
+    )
+
+
 def top_products_per_day(vendas: DataFrame, k: int = 10) -> DataFrame:
     """The k products with the most units on each sale day, ties by lower product id."""
     units = vendas.select(sale_date().alias("sale_date"), "id_produto", "quantidade").where(
@@ -475,6 +500,11 @@ def query_seller_monthly_ranking(spark: SparkSession, tables_dir: str) -> DataFr
     return seller_monthly_ranking(source(spark, tables_dir, "vendas"))
 
 
+def query_seller_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active sellers per month and the share of them selling again the next month."""
+    return seller_retention(source(spark, tables_dir, "vendas"))
+
+
 def query_top_products_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best-selling products by units on each sale day."""
     return top_products_per_day(source(spark, tables_dir, "vendas"))
@@ -679,3 +709,17 @@ HEAVY_CUSTOMERS_SQL = """
 WITH c AS (SELECT id_cliente, count(*) AS n FROM vendas WHERE id_cliente IS NOT NULL GROUP BY 1)
 SELECT id_cliente, CAST(n AS DOUBLE) AS approx_rows FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
 """
+
+SELLER_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT date_trunc('month', {SALE_DATE_SQL}) AS m, id_vendedor FROM vendas
+           WHERE {SALE_DATE_SQL} IS NOT NULL AND id_vendedor IS NOT NULL),
+     latest AS (SELECT max(m) AS lm FROM a),
+     r AS (SELECT a.m, count(*) AS active_sellers,
+                  count(n.id_vendedor) AS retained FROM a
+           LEFT JOIN a n ON n.id_vendedor = a.id_vendedor AND n.m = a.m + INTERVAL 1 MONTH
+           GROUP BY a.m)
+SELECT strftime(r.m, '%Y-%m') AS month, active_sellers,
+       CASE WHEN r.m < (SELECT lm FROM latest) THEN retained END AS retained_sellers,
+       CASE WHEN r.m < (SELECT lm FROM latest) THEN retained / active_sellers END AS retention
+FROM r
+"""

@@ -37,6 +37,7 @@ def tdir(request):
         ("query_role_suffix", "ROLE_SUFFIX_SQL"),
         ("query_contact_normalize", "CONTACT_NORMALIZE_SQL"),
         ("query_duplicate_clusters", "DUPLICATE_CLUSTERS_SQL"),
+        ("query_seller_retention", "SELLER_RETENTION_SQL"),
     ],
 )
 def test_reports(spark, tdir, query, sql):

@@ -397,6 +397,25 @@ def order_status_mix(header: DataFrame) -> DataFrame:
     return per_status.withColumn("share", F.col("n_orders") / F.sum("n_orders").over(month))
 
 
+def customer_cohorts(header: DataFrame) -> DataFrame:
+    """Customers by month of first order, and how many of them order in each month since.
+
+    Orders are first reduced to distinct (customer, month) pairs, so a customer
+    with a large share of orders adds at most one row per month; the first
+    month is a grouped ``min`` over those pairs.
+    """
+    active = header.select(F.col("CustomerID").alias("id_customer"), F.trunc("OrderDate", "MM").alias("m")).distinct()
+    first = active.groupBy("id_customer").agg(F.min("m").alias("cohort"))
+    return active.join(first, "id_customer").groupBy("cohort", "m").agg(
+        F.count(F.lit(1)).alias("customers")
+    ).select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+        F.date_format("m", "yyyy-MM").alias("order_month"),
+        F.months_between("m", "cohort").cast("int").alias("months_since"),
+        "customers",
+    )
+
+
 def order_value_quantiles(header: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and 99th percentile of order value (TotalDue) per month.
 
@@ -578,6 +597,11 @@ def query_order_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_status_mix(source(spark, tables_dir, "order_header"))
 
 
+def query_customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per first-order month and how many order in each later month."""
+    return customer_cohorts(source(spark, tables_dir, "order_header"))
+
+
 def query_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles and 99th percentile of order value per month."""
     return order_value_quantiles(source(spark, tables_dir, "order_header"))
@@ -746,3 +770,12 @@ FROM p JOIN retail_product_category c ON c.ProductCategoryID = p.id_product_cate
 LEFT JOIN r ON r.id_product_category = p.id_product_category
 LEFT JOIN retail_product_category rc ON rc.ProductCategoryID = r.root_id
 """
+
+CUSTOMER_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT CustomerID AS c, date_trunc('month', OrderDate) AS m FROM order_header),
+     f AS (SELECT c, min(m) AS cohort FROM a GROUP BY c)
+SELECT strftime(f.cohort, '%Y-%m') AS cohort_month, strftime(a.m, '%Y-%m') AS order_month,
+       CAST(datediff('month', f.cohort, a.m) AS INTEGER) AS months_since, count(*) AS customers
+FROM a JOIN f ON f.c = a.c
+GROUP BY f.cohort, a.m
+"""

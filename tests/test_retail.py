@@ -85,6 +85,7 @@ def test_month_reload_touches_only_that_month(spark):
         ("query_category_rollup", "CATEGORY_ROLLUP_SQL"),
         ("query_order_status_mix", "ORDER_STATUS_MIX_SQL"),
         ("query_category_margin", "CATEGORY_MARGIN_SQL"),
+        ("query_customer_cohorts", "CUSTOMER_COHORTS_SQL"),
     ],
 )
 def test_reports(spark, tdir, query, sql):

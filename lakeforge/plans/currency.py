@@ -174,6 +174,28 @@ def denomination_mix(raw: DataFrame) -> DataFrame:
     return per_denomination.withColumn("share", F.col("vlr") / F.sum("vlr").over(month))
 
 
+def download_coverage(raw: DataFrame) -> DataFrame:
+    """Per feed download: rows, series, first and last valid day, and records it brings first.
+
+    A record is new in the download where it first appears: each distinct
+    record's first download is a grouped ``min`` over its copies, so no
+    download is compared row by row with the earlier ones.
+    """
+    per_download = raw.groupBy("pasta").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(*SERIES_KEY).alias("n_series"),
+        F.min(iso_date("Data")).alias("first_day"),
+        F.max(iso_date("Data")).alias("last_day"),
+    )
+    first_seen = raw.groupBy(*FEED_FIELDS).agg(F.min("pasta").alias("pasta")).groupBy("pasta").agg(
+        F.count(F.lit(1)).alias("new_records")
+    )
+    return per_download.join(first_seen, "pasta", "left").select(
+        "pasta", "n_rows", "n_series", "first_day", "last_day",
+        F.coalesce("new_records", F.lit(0)).cast("bigint").alias("new_records"),
+    )
+
+
 def series_forecast(raw: DataFrame, train_end: str = "2024-11-29", start: str = "2024-12-02",
                     end: str = "2024-12-31", lookback: int = 60, damping: float = 0.5) -> DataFrame:
     """Forecast pieces in circulation of every series for the days in [start, end].
@@ -370,6 +392,11 @@ def query_denomination_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return denomination_mix(source(spark, tables_dir))
 
 
+def query_download_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed download: rows, series, day range and records seen there first."""
+    return download_coverage(source(spark, tables_dir))
+
+
 def query_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekdays missing inside each series."""
     return series_gaps(source(spark, tables_dir))
@@ -475,3 +502,14 @@ WITH c AS (SELECT *, CAST(year(data) AS INTEGER) AS ano, CAST(month(data) AS INT
            GROUP BY 1, 2, 3, 4)
 SELECT *, vlr / sum(vlr) OVER (PARTITION BY ano, mes, categoria) AS share FROM d
 """
+
+DOWNLOAD_COVERAGE_SQL = f"""
+WITH d AS (SELECT pasta, count(*) AS n_rows, count(DISTINCT (Categoria, Especie, Denominacao)) AS n_series,
+                  min({ISO_DATA_SQL}) AS first_day, max({ISO_DATA_SQL}) AS last_day
+           FROM circulacao GROUP BY pasta),
+     f AS (SELECT min(pasta) AS pasta FROM circulacao
+           GROUP BY Categoria, Data, Denominacao, Especie, Quantidade, Valor),
+     n AS (SELECT pasta, count(*) AS new_records FROM f GROUP BY pasta)
+SELECT d.pasta, d.n_rows, d.n_series, d.first_day, d.last_day, coalesce(n.new_records, 0) AS new_records
+FROM d LEFT JOIN n ON n.pasta = d.pasta
+"""

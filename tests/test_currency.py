@@ -33,6 +33,7 @@ def tdir(request):
         ("query_month_end_stock", "MONTH_END_STOCK_SQL"),
         ("query_series_gaps", "SERIES_GAPS_SQL"),
         ("query_denomination_mix", "DENOMINATION_MIX_SQL"),
+        ("query_download_coverage", "DOWNLOAD_COVERAGE_SQL"),
     ],
 )
 def test_queries(spark, tdir, query, sql):

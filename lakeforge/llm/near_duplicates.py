@@ -9,11 +9,11 @@ draw the same sample with a probability equal to their weighted Jaccard similari
 Texts that agree on a whole band meet in a bucket, and every link is verified by the
 exact weighted Jaccard similarity of the two whole texts.
 
-A bucket never becomes all of its pairs. Its members are first compared with one of
-them. Where that leaves several classes in a bucket, another member is taken, up to
-``STAR_ROUNDS`` times. What is still apart then is compared member by member, but on
-the samples only and in blocks, and pairs whose samples allow the similarity are
-verified like the others.
+A bucket never becomes all of its pairs. One member of each bucket is chosen, and each
+text is compared with the chosen member it shares most buckets with. Where that leaves
+several classes in a bucket, another member is chosen, as long as this finds new links.
+What is still apart then is compared member by member, but on the samples only and in
+blocks, and pairs whose samples allow the similarity are verified like the others.
 """
 
 from __future__ import annotations
@@ -38,10 +38,10 @@ BANDS, ROWS = 14, 4
 SAMPLES = BANDS * ROWS
 #: With a similarity of 0.8, fewer than 30 of 56 samples agree in about 3 of a million pairs.
 LEAST_AGREEING = 30
-STAR_ROUNDS = 2
 BLOCK = 1024
 IDF_BUCKETS = 2**18
 POOL = 2**14
+MATRIX = 2**15
 MAX_WORDS = 1_000_000
 _M = np.uint64(0x9E3779B97F4A7C15)
 
@@ -124,12 +124,14 @@ class Sampler:
         """One 64-bit value per sample, made of the winning shingle and its quantised weight."""
         log_w = np.log(weights)
         winners, levels = np.empty(SAMPLES, np.int64), np.empty(SAMPLES, np.int64)
-        for k, odd in enumerate(self.odd):
-            pick = (hashes * odd >> np.uint64(50)).astype(np.int32)
+        at_once = max(1, min(SAMPLES, MATRIX // len(hashes)))
+        for k in range(0, SAMPLES, at_once):
+            pick = (hashes * self.odd[k:k + at_once, None] >> np.uint64(50)).astype(np.int32)
             r, beta = self.r[pick], self.beta[pick]
             t = np.floor(log_w / r + beta)
-            winners[k] = best = np.argmin(self.log_c[pick] - r * (t - beta + 1))
-            levels[k] = t[best]
+            best = np.argmin(self.log_c[pick] - r * (t - beta + 1), axis=1)
+            winners[k:k + at_once] = best
+            levels[k:k + at_once] = t[np.arange(len(best)), best]
         out = hashes[winners] * _M + levels.astype(np.uint64)
         return out ^ (out >> np.uint64(29))
 
@@ -198,7 +200,8 @@ def _with_one_member(members: DataFrame, samples: DataFrame, outside_lowest: boo
     inside = (F.col("class") == F.col("lowest")) if outside_lowest else F.lit(False)
     chosen = members.groupBy("bucket").agg(F.min(F.struct(inside.alias("inside"), "id", "class")).alias("one")).select(
         "bucket", F.col("one.id").alias("b"), F.col("one.class").alias("class_b"))
-    pairs = members.join(chosen, "bucket").where("class != class_b").select(F.col("id").alias("a"), "b").distinct()
+    met = members.join(chosen, "bucket").where("class != class_b").groupBy(F.col("id").alias("a"), "b").count()
+    pairs = met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     return pairs.join(samples.toDF("a", "samples_a"), "a").join(samples.toDF("b", "samples_b"), "b").where(
         agreeing("samples_a", "samples_b") >= LEAST_AGREEING).select("a", "b")
 
@@ -247,19 +250,20 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     samples = distinct.select("id", "samples")
 
     links, classes = None, buckets.select("id").distinct().withColumn("class", F.col("id"))
-    for turn in range(STAR_ROUNDS + 1):
+    turn, last = 0, False
+    while not last:
         split = buckets.join(classes, "id")
         apart = split.groupBy("bucket").agg(F.min("class").alias("lowest"), F.max("class").alias("highest")).where(
             "lowest < highest").drop("highest")
         still = split.join(apart, "bucket")
-        if turn < STAR_ROUNDS:
-            pairs = _with_one_member(still, samples, outside_lowest=turn > 0)
-        else:
-            pairs = _in_blocks(still.select("bucket", "id", "class").join(samples, "id"))
-        pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():
-            continue
-        found = stored(verified(pairs, texts, idf, similarity), "links")
+        found = stored(verified(stored(_with_one_member(still, samples, turn > 0), "pairs"), texts, idf, similarity), "links")
+        if found.isEmpty():
+            last = True
+            found = stored(verified(stored(_in_blocks(still.select("bucket", "id", "class").join(samples, "id")), "pairs"),
+                                    texts, idf, similarity), "links")
+            if found.isEmpty():
+                break
+        turn += 1
         links = found if links is None else links.unionByName(found)
         linked = connected_components(links, "a", "b").select(F.col("node").alias("id"), "component")
         classes = stored(classes.select("id").join(linked, "id", "left").select(

@@ -121,7 +121,7 @@ def _fold(rows: DataFrame) -> DataFrame:
                 elif live is None:
                     index.insert([digest, doc, size])
                 else:
-                    live[1] = min(live[1], doc)
+                    live[1] = min((i for i in (live[1], doc) if i is not None), default=None)
                     live[2] += size
         entries = list(index)
         for at in range(0, len(entries), 10_000):
@@ -136,8 +136,8 @@ def update_index(added: DataFrame, index: DataFrame | None = None, withdrawn: Da
     """The live index (digest, keep_id, group_size) after withdrawals, then additions.
 
     ``added`` and ``withdrawn`` have (doc_id, digest). A text whose standing document
-    is withdrawn leaves the index; the next copy that arrives stands for it. Doc ids must
-    not be NULL; a row given twice counts twice.
+    is withdrawn leaves the index; the next copy that arrives stands for it. A row given
+    twice counts twice.
     """
     ship(added.sparkSession)
     one = F.lit(1).cast("long").alias("group_size")
@@ -158,11 +158,12 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     """(key, keep_id, group_size, kept, text_sha256) of every row.
 
     Of equal texts the smallest key stays. NULL and empty texts are one group, apart
-    from texts of white space only. Keys must be unique and not NULL.
+    from texts of white space only. Keys must be unique; one that is NULL stands for a text
+    only if no other does.
     """
     digests = stored(docs.select(F.col(key).alias("doc_id"), F.unhex(text_digest(text)).alias("digest")), "digests")
     return digests.join(update_index(digests), "digest").select(
-        F.col("doc_id").alias(key), "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.col("doc_id").alias(key), "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 

@@ -235,11 +235,11 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     """(key, class_id) of every row: the smallest key among the texts linked to it, directly or through others.
 
     Texts with the same words are one class. A text without words (NULL, empty,
-    punctuation only) is a class of its own. Keys must be unique and not NULL.
+    punctuation only) is a class of its own. Keys must be unique; a NULL key has a NULL class.
     """
     ship(docs.sparkSession)
     idf = word_frequencies(docs, text)
-    all_sketches = stored(sketches(docs, idf, key, text), "sketches")
+    all_sketches = stored(sketches(docs.where(F.col(key).isNotNull()), idf, key, text), "sketches")
     copies = all_sketches.groupBy("words").agg(F.min("id").alias("first"))
     members = all_sketches.select("id", "words").join(copies, "words").select("id", "first")
     distinct = all_sketches.join(copies.select(F.col("first").alias("id")), "id", "left_semi")

@@ -100,10 +100,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     Passages that overlap or touch are one row. ``start`` and ``end`` count words (runs of digits, letters and characters beyond
     ASCII, in lower case) and ``first_id`` is the smallest key found with part of the
     passage. Long passages may lose up to a chunk at either end. Documents without such a
-    passage, NULL and empty ones among them, have no row. Keys must be unique and not NULL.
+    passage, NULL and empty ones among them, and rows with a NULL key have no row. Keys must be unique.
     """
     ship(docs.sparkSession)
-    texts = docs.select(F.col(key).alias("id"), whole_text(text).alias("text"))
+    texts = docs.select(F.col(key).alias("id"), whole_text(text).alias("text")).where("id is not null")
     kind = texts.schema["id"].dataType
     chunks = chunks_of(texts)
     place = F.struct("id", "start")

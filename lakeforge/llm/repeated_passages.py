@@ -22,13 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from lakeforge.llm.bpe import slices
 from lakeforge.llm.decontamination import remove_spans, words_of
 from lakeforge.llm.gear import gear_hashes
 from lakeforge.llm.workers import ship, stored, whole_text
 
 LEAST_WORDS = 50
-NEAR = 20
+NEAR = 16
+HASH_BYTES = 8
 FOLLOWING = 3  # words after a chunk that its digest covers as well
+#: A passage reaches at most so many words beyond its run of matching chunks: the hash of a
+#: word looks at up to four words before it, the next cut is at most ``NEAR`` words away.
+EDGES = 2 * NEAR + HASH_BYTES // 2 + FOLLOWING + 1
 
 
 def chunk_ends(words: list[bytes], near: int = NEAR) -> np.ndarray:
@@ -37,7 +42,7 @@ def chunk_ends(words: list[bytes], near: int = NEAR) -> np.ndarray:
         return np.zeros(0, np.int64)
     data = np.frombuffer(b" ".join(words), np.uint8)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    h = gear_hashes(data)[np.cumsum(lengths + 1) - 2]
+    h = gear_hashes(data, HASH_BYTES)[np.cumsum(lengths + 1) - 2]
     windows = np.lib.stride_tricks.sliding_window_view(h, near)
     return np.unique(windows.argmin(1) + np.arange(len(windows))) + 1
 
@@ -50,21 +55,20 @@ def chunks_of(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, rows, bounds = [], [], []
-            for row, text in enumerate(batch.column(1)):
-                words = words_of(text.as_py())
-                ends = [0, *chunk_ends(words).tolist(), len(words)]
-                if len(ends) < 4:
-                    continue
-                for i in range(1, len(ends) - 2):  # the first and last chunk end with the text, not by content
-                    a, b = ends[i], ends[i + 1]
-                    digests.append(xxhash.xxh3_64_intdigest(b" ".join(words[a:b + FOLLOWING])))
-                    rows.append(row)
-                    bounds.append((a, b))
-            columns = np.array(bounds, np.int32).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(digests, np.uint64).view(np.int64)), batch.column(0).take(pa.array(rows, pa.int64())),
-                 *map(pa.array, columns)], names=schema.names)
+            texts = batch.column(1).to_pylist()
+            for first, last in slices(texts):
+                digests, rows, bounds = [], [], []
+                for row in range(first, last):
+                    words = words_of(texts[row])
+                    ends = chunk_ends(words).tolist()  # what stands before the first and after the last isn't a chunk
+                    digests += [xxhash.xxh3_64_intdigest(b" ".join(words[a:b + FOLLOWING]))
+                                for a, b in zip(ends, ends[1:])]
+                    rows += [row] * (len(ends) - 1)
+                    bounds += zip(ends, ends[1:])
+                columns = np.array(bounds, np.int32).reshape(-1, 2).T
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.array(digests, np.uint64).view(np.int64)),
+                     batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, columns)], names=schema.names)
 
     return docs.mapInArrow(run, schema)
 
@@ -122,10 +126,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
             out = []
             for i, found in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for run in _runs(found.as_py()):
-                    first = min(c["first"] for c in run)
-                    if run[-1]["end"] - run[0]["start"] >= LEAST_WORDS:
+                    first, words = min(c["first"] for c in run), run[-1]["end"] - run[0]["start"]
+                    if words >= LEAST_WORDS:
                         out.append((i, run[0]["start"], run[-1]["end"], first, None, None))
-                    else:
+                    elif words + EDGES >= LEAST_WORDS:
                         out.append((i, run[0]["start"], run[-1]["end"], first, run[0]["other"], run[0]["there"]))
             columns = zip(*out) if out else [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=schema.names)

@@ -106,14 +106,16 @@ _RESULT = T.StructType([
 ])
 
 
-def _one_pass(docs: DataFrame, key: str, text: str, items: list[tuple[str, str]], window: int) -> DataFrame:
-    """(key, n_words, spans, items); goes on from the spans and items of an earlier pass if ``docs`` has them."""
+def _one_pass(docs: DataFrame, items: list[tuple[str, str]], window: int, more: bool) -> DataFrame:
+    """(key, n_words, spans, items) of rows (key, text), and the text if more passes follow.
+
+    Goes on from the spans and items of an earlier pass if ``docs`` has them.
+    """
     spark = docs.sparkSession
     carried = "spans" in docs.columns
     sent = spark.sparkContext.broadcast(items)
-    cols = [F.col(key).alias("key"), whole_text(text).alias("text")]
-    rows = docs.select(*cols, *(["spans", "items"] if carried else []))
-    schema = T.StructType([T.StructField("key", rows.schema["key"].dataType), *_RESULT.fields])
+    rows = docs.select("key", "text", *(["spans", "items"] if carried else []))
+    schema = T.StructType([rows.schema["key"], *_RESULT.fields, *([rows.schema["text"]] if more else [])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = WindowSet(sent.value, window)
@@ -132,9 +134,9 @@ def _one_pass(docs: DataFrame, key: str, text: str, items: list[tuple[str, str]]
                 owners.append(sorted(found))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(spans, pa.list_(pa.int64())),
-                 pa.array(owners, pa.list_(pa.string()))], names=schema.names)
+                 pa.array(owners, pa.list_(pa.string())), *([batch.column(1)] if more else [])], names=schema.names)
 
-    return rows.mapInArrow(run, schema).withColumnRenamed("key", key)
+    return rows.mapInArrow(run, schema)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -153,13 +155,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     chars = bench.agg(F.sum(F.length("text") + 50)).first()[0] or 0
     blocks = max(1, math.ceil(chars / block_chars))
     part = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
-    out = docs
+    out = docs.select(F.col(key).alias("key"), whole_text(text).alias("text"))
     for b in range(blocks):
         items = [tuple(r) for r in (bench if blocks == 1 else bench.where(part == b)).collect()]
-        if b:
-            out = stored(docs.select(key, text).join(out.drop("n_words"), key), "decontamination")
-        out = _one_pass(out, key, text, items, window)
-    return out
+        out = _one_pass(out, items, window, more=b < blocks - 1)
+        if b < blocks - 1:
+            out = stored(out, "decontamination")
+    return out.withColumnRenamed("key", key)
 
 
 def is_contaminated(share: int = 20) -> F.Column:

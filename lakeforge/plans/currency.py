@@ -171,7 +171,7 @@ def denomination_mix(raw: DataFrame) -> DataFrame:
         F.sum("l.qtd").alias("qtd"), F.sum("l.vlr").alias("vlr")
     )
     month = Window.partitionBy("ano", "mes", "categoria")
-    return per_denomination.withColumn("share", F.col("vlr") / F.sum("vlr").over(month))
+    return per_denomination.withColumn("share", F.try_divide("vlr", F.sum("vlr").over(month)))
 
 
 def download_coverage(raw: DataFrame) -> DataFrame:

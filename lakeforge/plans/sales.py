@@ -284,14 +284,16 @@ def heavy_customers(vendas: DataFrame, share: float = 0.01) -> DataFrame:
 def audit_sample(spark: SparkSession, path: str, fraction: float = 0.001, seed: int = 7) -> DataFrame:
     """A repeatable Bernoulli sample of the rows of a Parquet table.
 
-    Each row is kept when a hash of (seed, file name, row position in the file)
-    falls below ``fraction``. Repeated rows are separate rows with their own
-    positions, and the result does not depend on how the scan is split.
+    Each row is kept when a hash of (seed, row content, number of the copy) falls
+    below ``fraction``. Copies of a row are counted and numbered, so the sample
+    depends on the rows alone, not on the files or tasks that hold them.
     """
-    df = spark.read.parquet(path)
-    h = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    rows = spark.read.parquet(path)
+    df = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    h = F.xxhash64(F.lit(seed), *rows.columns, "_copy")
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    return df.where(u < F.lit(fraction)).select(*df.columns)
+    return df.where(u < F.lit(fraction)).select(*rows.columns)
 
 
 def customer_rfm(vendas: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -311,14 +313,14 @@ def customer_rfm(vendas: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.coalesce(F.sum("v"), F.lit(0.0)).alias("monetary"),
     ).checkpoint()
     latest = per_customer.agg(F.max("last_sale")).first()[0]
-    scored = per_customer.withColumn("recency", F.datediff(F.lit(latest), F.col("last_sale")))
+    scored = per_customer.withColumn("recency", F.datediff(F.lit(latest).cast("date"), F.col("last_sale")))
     probs = [0.2, 0.4, 0.6, 0.8]
     cuts = scored.agg(*[F.percentile_approx(c, probs, accuracy).alias(c) for c in ("recency", "frequency", "monetary")]
                       ).first()
 
     def quintile(c: str, higher_is_better: bool) -> Column:
         bucket = F.lit(1)
-        for cut in cuts[c]:
+        for cut in cuts[c] or []:
             bucket = bucket + F.when(F.col(c) > F.lit(cut), 1).otherwise(0)
         return (bucket if higher_is_better else F.lit(6) - bucket).cast("int")
 

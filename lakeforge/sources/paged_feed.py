@@ -10,7 +10,7 @@ Usage::
 
 The row count is unknown in advance, so pages are striped over readers:
 reader *i* of *n* fetches pages *i*, *i+n*, *i+2n*, ... on an executor until it
-meets an empty page. Every record is returned exactly once, and the result is
+meets an empty page; the pages after it, one per reader, must be empty too. Every record is returned exactly once, and the result is
 the same multiset for every reader count and page size. A page that keeps
 failing raises after a bounded number of retries; a page shorter than the page
 size must be followed by an empty page, otherwise the feed is inconsistent and
@@ -20,7 +20,7 @@ the load placed on the service.
 The URL may use ``{page}``, ``{skip}`` and ``{top}``. Besides ``http(s)``, a
 local path or ``file://`` URL names one JSON file per page, which is how page
 files recorded from a service are replayed; like the service, such a folder
-must answer pages past the end (one per reader) with empty pages.
+must answer pages past the end (two per reader) with empty pages.
 
 This module imports nothing from the rest of the package, so executors can
 run it from the pickled class alone.
@@ -88,6 +88,9 @@ class PagedFeedReader(DataSourceReader):
         while True:
             records = fetch_page(self.url, page, self.page_size, self.retries, self.backoff)
             if not records:
+                for after in range(page + 1, page + self.readers + 1):
+                    if fetch_page(self.url, after, self.page_size, self.retries, self.backoff):
+                        raise FeedError(f"page {page} is empty but page {after} is not")
                 return
             if len(records) > self.page_size:
                 raise FeedError(f"page {page} holds {len(records)} records, more than the page size")

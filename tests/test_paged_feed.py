@@ -19,7 +19,7 @@ def write_pages(records: list[dict], size: int, tail_empty: bool = True) -> str:
     folder = tempfile.mkdtemp(prefix="feed-")
     pages = [records[i:i + size] for i in range(0, len(records), size)]
     if tail_empty:
-        pages += [[] for _ in range(8)]
+        pages += [[] for _ in range(16)]
     for i, page in enumerate(pages):
         with open(os.path.join(folder, f"page-{i}.json"), "w") as f:
             json.dump({"value": page}, f)
@@ -60,3 +60,12 @@ def test_short_page_that_is_not_last_raises(spark):
         json.dump({"value": [{"k": 99, "v": 1.0, "s": "late"}]}, f)
     with pytest.raises(Exception, match="short"):
         read_paged_feed(spark, url, SCHEMA, page_size=2, readers=1).collect()
+
+
+@pytest.mark.parametrize("readers", [1, 2, 3])
+def test_empty_page_inside_the_feed_raises(spark, readers):
+    url = write_pages(made_up(16), 2)
+    with open(url.format(page=3), "w") as f:
+        json.dump({"value": []}, f)
+    with pytest.raises(Exception, match="is empty but page"):
+        read_paged_feed(spark, url, SCHEMA, page_size=2, readers=readers).collect()

@@ -109,7 +109,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     ship(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), whole_text(text).alias("text")).where("id is not null")
     kind = texts.schema["id"].dataType
-    chunks = chunks_of(texts)
+    chunks = stored(chunks_of(texts), "chunks")
     place = F.struct("id", "start")
     repeated = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         "first.id != last.id")

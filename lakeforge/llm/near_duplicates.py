@@ -120,18 +120,31 @@ class Sampler:
         self.beta = rng.random(POOL).astype(np.float32)
         self.odd = rng.integers(1, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+        self.least = self.log_c - self.r
+
+    def _draw(self, pick: np.ndarray, log_w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Draws and quantised weights; the shingle with the smallest draw is the sample."""
+        r, beta = self.r[pick], self.beta[pick]
+        t = np.floor(log_w / r + beta)
+        return self.log_c[pick] - r * (t - beta + 1), t
+
     def samples(self, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One 64-bit value per sample, made of the winning shingle and its quantised weight."""
-        log_w = np.log(weights)
+        log_w, n = np.log(weights), len(hashes)
         winners, levels = np.empty(SAMPLES, np.int64), np.empty(SAMPLES, np.int64)
-        at_once = max(1, min(SAMPLES, MATRIX // len(hashes)))
+        at_once = max(1, min(SAMPLES, MATRIX // n))
         for k in range(0, SAMPLES, at_once):
-            pick = (hashes * self.odd[k:k + at_once, None] >> np.uint64(50)).astype(np.int32)
-            r, beta = self.r[pick], self.beta[pick]
-            t = np.floor(log_w / r + beta)
-            best = np.argmin(self.log_c[pick] - r * (t - beta + 1), axis=1)
-            winners[k:k + at_once] = best
-            levels[k:k + at_once] = t[np.arange(len(best)), best]
+            pick = (hashes * self.odd[k:k + at_once, None] >> np.uint64(50)).view(np.int64)
+            least = self.least.take(pick, mode="clip") - log_w
+            rows, likely = np.arange(len(least)), least.argmin(1)
+            bound = self._draw(pick[rows, likely], log_w[likely])[0]
+            # Only shingles whose least possible draw is below a known one can win; the slack covers rounding.
+            row, col = np.divmod(np.flatnonzero(least <= bound[:, None] + np.float32(1e-4)), n)
+            drawn, level = self._draw(pick[row, col], log_w[col])
+            lowest = np.minimum.reduceat(drawn, np.searchsorted(row, rows))
+            won = np.flatnonzero(drawn == lowest[row])
+            won = won[np.searchsorted(row[won], rows)]
+            winners[k:k + at_once], levels[k:k + at_once] = col[won], level[won]
         out = hashes[winners] * _M + levels.astype(np.uint64)
         return out ^ (out >> np.uint64(29))
 

@@ -11,13 +11,14 @@ exact weighted Jaccard similarity of the two whole texts.
 
 A bucket never becomes all of its pairs. One member of each bucket is chosen, and each
 text is compared with the chosen member it shares most buckets with. Where that leaves
-several classes in a bucket, another member is chosen, as long as this finds new links.
+several classes in a bucket, another member is chosen, as long as this finds many links.
 What is still apart then is compared member by member, but on the samples only and in
 blocks, and pairs whose samples allow the similarity are verified like the others.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,8 @@ BANDS, ROWS = 14, 4
 SAMPLES = BANDS * ROWS
 #: With a similarity of 0.8, fewer than 30 of 56 samples agree in about 3 of a million pairs.
 LEAST_AGREEING = 30
+#: Once a turn adds at most this share of the links known, the rest is compared in blocks.
+FEW = 0.05
 BLOCK = 1024
 IDF_BUCKETS = 2**18
 POOL = 2**14
@@ -228,19 +231,39 @@ def _in_blocks(members: DataFrame) -> DataFrame:
         "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         "block", "id", "class", "samples")
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        low, high = rows.low.iloc[0], rows.high.iloc[0]
-        x, y = rows[rows.block == low], rows[rows.block == high]
-        sx, sy = (np.frombuffer(b"".join(p.samples), "<u2").reshape(-1, SAMPLES) for p in (x, y))
-        found = [(i, j) for i in range(len(x)) for j in np.flatnonzero(
-            ((sy == sx[i]).sum(1) >= LEAST_AGREEING) & (y["class"].values != x["class"].values[i]))
-            if low != high or j > i]
-        i, j = np.array(found, np.int64).reshape(-1, 2).T
-        return pd.DataFrame({"a": x.id.values[i], "b": y.id.values[j]})
-
-    kind = members.schema["id"].dataType
-    return dealt.groupBy("bucket", "low", "high").applyInPandas(
-        compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)])).distinct()
+    def compare(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the pairs among the rows of one pair of blocks."""
+        block, classes = rows["block"].to_numpy(), rows["class"].to_numpy()
+        samples = np.frombuffer(b"".join(rows["samples"]), "<u2").reshape(-1, SAMPLES)
+        x, y = np.flatnonzero(block == rows["low"].iloc[0]), np.flatnonzero(block == rows["high"].iloc[0])
+        agree = np.zeros((len(x), len(y)), np.uint8)
+        for p, q in zip(np.ascontiguousarray(samples[x].T), np.ascontiguousarray(samples[y].T)):
+            agree += p[:, None] == q
+        i, j = np.nonzero(agree >= LEAST_AGREEING)
+        i, j = x[i], y[j]
+        apart = (classes[i] != classes[j]) & ((block[i] != block[j]) | (i < j))
+        return i[apart], j[apart]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for frame in itertools.chain(frames, [None]):
+            waiting = [f for f in (rest, frame) if f is not None and len(f)]
+            if not waiting:
+                continue
+            rows = pd.concat(waiting)
+            keys = rows[["bucket", "low", "high"]].to_numpy()
+            starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist()]
+            ends = starts[1:] if frame is not None else [*starts[1:], len(rows)]  # the last group may go on
+            rest = rows.iloc[starts[-1]:]
+            for start, end in zip(starts, ends):
+                group = rows.iloc[start:end]
+                i, j = compare(group)
+                if len(i):
+                    yield pd.DataFrame({"a": group["id"].to_numpy()[i], "b": group["id"].to_numpy()[j]})
+
+    kind, pair = members.schema["id"].dataType, ["bucket", "low", "high"]
+    return dealt.repartition(*pair).sortWithinPartitions(*pair).mapInPandas(
+        run, T.StructType([T.StructField("a", kind), T.StructField("b", kind)])).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -263,24 +286,26 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     samples = distinct.select("id", "samples")
 
     links, classes = None, buckets.select("id").distinct().withColumn("class", F.col("id"))
-    turn, last = 0, False
-    while not last:
+    in_blocks, known = False, 0
+    while True:
         split = buckets.join(classes, "id")
         apart = split.groupBy("bucket").agg(F.min("class").alias("lowest"), F.max("class").alias("highest")).where(
             "lowest < highest").drop("highest")
         still = split.join(apart, "bucket")
-        found = stored(verified(stored(_with_one_member(still, samples, turn > 0), "pairs"), texts, idf, similarity), "links")
-        if found.isEmpty():
-            last = True
-            found = stored(verified(stored(_in_blocks(still.select("bucket", "id", "class").join(samples, "id")), "pairs"),
-                                    texts, idf, similarity), "links")
-            if found.isEmpty():
-                break
-        turn += 1
-        links = found if links is None else links.unionByName(found)
-        linked = connected_components(links, "a", "b").select(F.col("node").alias("id"), "component")
-        classes = stored(classes.select("id").join(linked, "id", "left").select(
-            "id", F.coalesce("component", "id").alias("class")), "classes")
+        if in_blocks:
+            pairs = _in_blocks(still.select("bucket", "id", "class").join(samples, "id"))
+        else:
+            pairs = _with_one_member(still, samples, links is not None)
+        found = stored(verified(stored(pairs, "pairs"), texts, idf, similarity), "links")
+        new = found.count()
+        if new:
+            links = found if links is None else links.unionByName(found)
+            linked = connected_components(links, "a", "b").select(F.col("node").alias("id"), "component")
+            classes = stored(classes.select("id").join(linked, "id", "left").select(
+                "id", F.coalesce("component", "id").alias("class")), "classes")
+        if in_blocks:
+            break
+        in_blocks, known = new <= FEW * known, known + new
     found = members.join(classes.withColumnRenamed("id", "first"), "first", "left").select(
         "id", F.coalesce("class", "first").alias("class_id"))
     return docs.select(F.col(key).alias("id")).join(found, "id", "left").select(

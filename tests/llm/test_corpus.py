@@ -163,6 +163,28 @@ def test_near_duplicates(docs):
     assert all(got[i] == i for i in (0, 1, 2, 3, 8, 13, 14, 15, 16))
 
 
+def test_blocks_find_every_close_pair_of_different_classes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**16, (4, near_duplicates.SAMPLES))
+    rows = []
+    for i in range(60):
+        changed = rng.random(near_duplicates.SAMPLES) < 0.3
+        samples = np.where(changed, rng.integers(0, 2**16, near_duplicates.SAMPLES), base[i % 4]).astype("<u2")
+        rows.append((i % 3 // 2, i, i // 9, samples))
+    members = spark.createDataFrame([(b, i, c, bytearray(s.tobytes())) for b, i, c, s in rows],
+                                    "bucket long, id long, class long, samples binary")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        got = [tuple(sorted(r)) for r in near_duplicates._in_blocks(members).collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    want = {(i, j) for b, i, c, s in rows for d, j, e, t in rows
+            if b == d and i < j and c != e and (s == t).sum() >= near_duplicates.LEAST_AGREEING}
+    assert want and len(got) == len(set(got)) and set(got) == want
+
+
 def test_empty_tables(spark, nothing):
     path = os.environ["TOKENIZER_DIR"]
     bench = spark.createDataFrame([], "item_id string, text string")

@@ -224,7 +224,7 @@ def snapshot_to_bronze(lake: Lake, url: str, schema: str, properties: dict[str,
     range queries between its smallest and largest key; others in one query.
     Returns one row per copied table with its name and the row count stored.
     """
-    from lakeforge.sources.jdbc import key_bounds, list_base_tables, read_jdbc_table
+    from lakeforge.sources.jdbc import key_bounds, list_base_tables, quoted_table, read_jdbc_table
 
     spark = lake.spark
     keys = {k.lower(): v for k, v in (keys or {}).items()}
@@ -232,7 +232,7 @@ def snapshot_to_bronze(lake: Lake, url: str, schema: str, properties: dict[str,
     counts = []
     for name in sorted(names):
         target = name.lower()
-        table = f'{schema}."{name}"'
+        table = quoted_table(url, schema, name)
         key = keys.get(target)
         if key:
             lo, hi = key_bounds(spark, url, table, key, properties)

@@ -62,3 +62,10 @@ def test_wide_sales_keeps_unknown_ids_and_repeats_duplicate_keys(spark):
     wide = S.wide_sales(vendas, vendedores, produtos, clientes)
     assert wide.count() == 4
     assert wide.where(F.col("primeiro_nome_cliente").isNotNull()).count() == 0
+
+
+def test_table_names_are_quoted_per_database():
+    from lakeforge.sources.jdbc import quoted_table
+
+    assert quoted_table("jdbc:mysql://host/db", "shop", "Order") == "shop.`Order`"
+    assert quoted_table("jdbc:sqlserver://host", "SalesLT", "Order") == 'SalesLT."Order"'

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,26 +75,46 @@ class NoticeVectors:
         return sorted(marks)
 
 
+def _lookup(numbers: Mapping[str, float]) -> Column:
+    return F.create_map(*[F.lit(x) for pair in sorted(numbers.items()) for x in pair])
+
+
+def _total(values: str, number: Callable[[Column], Column]) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, v: total + number(v))
+
+
+def _first_places(words: str) -> Column:
+    """(word, place) where each distinct word of a sorted array begins."""
+    placed = F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("place")))
+    return F.filter(placed, lambda p: (p["place"] == 0) | (p["word"] != F.get(words, p["place"] - 1)))
+
+
 def stated_licences(files: DataFrame, key: str, text: str = "text", notices: Mapping[str, list[str]] = NOTICES,
                     least: float = LEAST_COSINE) -> DataFrame:
-    """(key, licence, cosine) of the files with a notice; the closest one counts, then the first by name."""
-    spark = files.sparkSession
+    """(key, licence, cosine) of the files with a notice; the closest one counts, then the first by name.
+
+    A line's vector is an array in its own row, so only lines that match a notice are shuffled.
+    """
     known = NoticeVectors(notices)
     marked = rf"(?i)(?<![a-z0-9])({'|'.join(known.marking_words(least))})(?![a-z0-9])"
-    weights = [(i, name, w, x, known.idf[w]) for i, (name, v) in enumerate(known.vectors) for w, x in v.items()]
-    terms = spark.createDataFrame(weights, "notice int, licence string, word string, weight double, idf double")
+    idf = _lookup(known.idf)
     lines = files.select(F.col(key).alias("key"), whole_text(text).alias("text")).where(F.col("text").rlike(marked)).select(
-        "key", F.posexplode(F.split("text", r"[\r\n]+")).alias("line", "words")).where(F.col("words").rlike(marked))
-    words = lines.select("key", "line", F.explode(F.regexp_extract_all(F.lower("words"), F.lit("([a-z0-9]+)"))).alias("word"))
-    counted = words.groupBy("key", "line", "word").count().join(
-        F.broadcast(terms.select("word", "idf").distinct()), "word", "left").withColumn(
-        "value", F.col("count") * F.coalesce("idf", F.lit(known.unseen)))
-    norms = counted.groupBy("key", "line").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    products = counted.select("key", "line", "word", "value").join(F.broadcast(terms.drop("idf")), "word").groupBy(
-        "key", "line", "notice", "licence").agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
-    close = products.join(norms, ["key", "line"]).withColumn("cosine", F.round(F.col("product") / F.col("norm"), 9)).where(
-        F.col("cosine") >= least)
-    best = close.groupBy("key").agg(F.min(F.struct((-F.col("cosine")).alias("far"), "licence")).alias("best"))
+        "key", F.explode(F.split("text", r"[\r\n]+")).alias("line")).where(F.col("line").rlike(marked))
+    words = lines.select("key", F.array_sort(F.regexp_extract_all(F.lower("line"), F.lit("([a-z0-9]+)"))).alias("words"))
+    starts = words.select("key", F.size("words").alias("size"), _first_places("words").alias("firsts"))
+    values = starts.select("key", F.transform("firsts", lambda f, i: F.struct(
+        f["word"].alias("word"),
+        ((F.coalesce(F.get("firsts", i + 1)["place"], F.col("size")) - f["place"])
+         * F.coalesce(idf[f["word"]], F.lit(known.unseen))).alias("value"))).alias("values"))
+    vectors = values.select(
+        "key", F.sqrt(_total("values", lambda v: v["value"] * v["value"])).alias("norm"),
+        F.filter("values", lambda v: idf[v["word"]].isNotNull()).alias("shared"))
+    cosines = vectors.select("key", F.explode(F.array(*[
+        F.struct(F.round(_total("shared", lambda v, x=_lookup(x): v["value"] * F.coalesce(x[v["word"]], F.lit(0.0)))
+                         / F.col("norm"), 9).alias("cosine"), F.lit(name).alias("licence"))
+        for name, x in known.vectors])).alias("near"))
+    best = cosines.where(F.col("near.cosine") >= least).groupBy("key").agg(
+        F.min(F.struct((-F.col("near.cosine")).alias("far"), "near.licence")).alias("best"))
     return best.select(F.col("key").alias(key), F.col("best.licence").alias("licence"), (-F.col("best.far")).alias("cosine"))
 
 

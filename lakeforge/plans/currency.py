@@ -21,7 +21,8 @@ from pyspark.sql.window import Window
 from lakeforge.functions.columns import in_months, iso_date, rolling_months, window_bounds, year_month_parts
 from lakeforge.lake import Lake
 from lakeforge.sinks.files import append_json_dated
-from lakeforge.sinks.tables import replace_partitions, save_table
+from lakeforge.sinks.tables import replace_partitions, save_table, table_meta
+from lakeforge.sources.files import read_json_glob
 from lakeforge.sources.paged_feed import read_paged_feed
 
 FEED_FIELDS = ["Categoria", "Data", "Denominacao", "Especie", "Quantidade", "Valor"]
@@ -243,6 +244,25 @@ def series_gaps(raw: DataFrame) -> DataFrame:
     return calendar.join(days, [*series, "data"], "left_anti").withColumnRenamed("data", "missing_day")
 
 
+def revisions_by_download(raw: DataFrame) -> DataFrame:
+    """Days of a series whose figure differs from the previous download, with the size of the change.
+
+    Of several rows of a day in one download, the largest quantity, then the largest value counts.
+    """
+    day = [*SERIES_KEY, "Data"]
+    figures = raw.groupBy("pasta", *day).agg(F.max(F.struct("Quantidade", "Valor")).alias("figure"))
+    downloads = raw.select("pasta").distinct()  # one row per download day
+    before = downloads.select("pasta", F.lag("pasta").over(Window.orderBy("pasta")).alias("prev_pasta"))
+    earlier = Window.partitionBy(*day).orderBy("pasta")
+    both = figures.select("*", F.lag(F.struct("pasta", "figure")).over(earlier).alias("prev")).join(before, "pasta").where(
+        (F.col("prev.pasta") == F.col("prev_pasta")) & ~F.col("figure").eqNullSafe(F.col("prev.figure")))
+    qtd, vlr = F.col("figure.Quantidade"), F.col("figure.Valor")
+    prev_qtd, prev_vlr = F.col("prev.figure.Quantidade"), F.col("prev.figure.Valor")
+    return both.select(
+        "pasta", "prev_pasta", *[F.col(c).alias(c.lower()) for c in day], prev_qtd.alias("prev_qtd"), qtd.alias("qtd"),
+        (qtd - prev_qtd).alias("qtd_change"), prev_vlr.alias("prev_vlr"), vlr.alias("vlr"), (vlr - prev_vlr).alias("vlr_change"))
+
+
 # ---------------------------------------------------------------- layer jobs
 
 FEED_DDL = "Categoria string, Data string, Denominacao string, Especie string, Quantidade bigint, Valor double"
@@ -315,6 +335,20 @@ def load_gold(lake: Lake, is_batch_append: str | None, as_of: date | str = DEFAU
         rebuild_gold(lake)
 
 
+def refresh_after_download(lake: Lake, landing_root: str, as_of: date | str) -> None:
+    """Bring bronze and gold up to date with all downloads landed so far.
+
+    The first time both are built in full; later only their rolling window up to ``as_of`` is replaced.
+    """
+    raw = read_json_glob(lake.spark, f"{landing_root.rstrip('/')}/circulacao", FEED_DDL)
+    if table_meta(lake.spark, lake.path("gold", "circulacao")) is None:
+        rebuild_bronze(lake, raw)
+        rebuild_gold(lake)
+    else:
+        refresh_bronze(lake, raw, as_of)
+        refresh_gold(lake, as_of)
+
+
 def quarantine_malformed_dates(lake: Lake, raw: DataFrame) -> None:
     """Keep records with unusable dates in a table of their own, apart from bronze."""
     save_table(malformed_dates(raw), "bronze.circulacao_quarantine", lake.path("bronze", "circulacao_quarantine"))
@@ -513,3 +547,22 @@ WITH d AS (SELECT pasta, count(*) AS n_rows, count(DISTINCT (Categoria, Especie,
 SELECT d.pasta, d.n_rows, d.n_series, d.first_day, d.last_day, coalesce(n.new_records, 0) AS new_records
 FROM d LEFT JOIN n ON n.pasta = d.pasta
 """
+
+REVISIONS_BY_DOWNLOAD_SQL = """
+WITH figures AS (
+    SELECT * FROM circulacao
+    QUALIFY row_number() OVER (PARTITION BY pasta, Categoria, Especie, Denominacao, Data
+                               ORDER BY Quantidade DESC, Valor DESC NULLS LAST) = 1),
+downloads AS (SELECT pasta, lag(pasta) OVER (ORDER BY pasta) AS prev_pasta FROM (SELECT DISTINCT pasta FROM circulacao))
+SELECT n.pasta, prev_pasta, n.Categoria, n.Especie, n.Denominacao, n.Data, p.Quantidade, n.Quantidade,
+       n.Quantidade - p.Quantidade, p.Valor, n.Valor, n.Valor - p.Valor
+FROM figures n JOIN downloads d ON d.pasta = n.pasta
+JOIN figures p ON p.pasta = d.prev_pasta AND p.Categoria = n.Categoria AND p.Especie = n.Especie
+              AND p.Denominacao = n.Denominacao AND p.Data = n.Data
+WHERE p.Quantidade IS DISTINCT FROM n.Quantidade OR p.Valor IS DISTINCT FROM n.Valor
+"""
+
+
+def query_revisions_by_download(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures that a download of the feed changed against the one before it."""
+    return revisions_by_download(source(spark, tables_dir))

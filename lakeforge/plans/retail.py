@@ -21,7 +21,20 @@ from lakeforge.functions.columns import audit_timestamp, full_name, month_text
 from lakeforge.lake import Lake
 from lakeforge.operators.hierarchy import resolve_roots
 from lakeforge.operators.relational import first_per_key, rename
-from lakeforge.sinks.tables import read_table, replace_partitions, save_table
+from lakeforge.sinks import storage
+from lakeforge.sinks.tables import read_table, replace_partitions, save_table, table_meta
+
+#: Names that the source database gives the tables, and so their bronze copies.
+DATABASE_NAMES = {
+    "retail_customer": "customer",
+    "retail_address": "address",
+    "retail_customer_address": "customeraddress",
+    "retail_product": "product",
+    "retail_product_category": "productcategory",
+    "order_header": "salesorderheader",
+    "order_detail": "salesorderdetail",
+}
+PRODUCT_MODELS = "productmodel"
 
 SOURCE_TABLES = (
     "retail_customer",
@@ -50,12 +63,16 @@ def tables_reader(spark: SparkSession, tables):
 
     ``tables`` is a folder of ``<name>.parquet`` exports, or a :class:`Lake`
     whose bronze layer holds the copies made by :func:`snapshot_to_bronze`
-    (read by location), or already such a function.
+    (read by location, under the database's names or those above), or already such a function.
     """
     if callable(tables):
         return tables
     if isinstance(tables, Lake):
-        return lambda name: tables.read("bronze", name.lower())
+        def read(name: str) -> DataFrame:
+            copied = DATABASE_NAMES.get(name, name)
+            return tables.read("bronze", copied if storage.exists(spark, tables.path("bronze", copied)) else name.lower())
+
+        return read
     return _reader(spark, tables)
 
 
@@ -139,18 +156,22 @@ PRODUCT_COLUMNS = [
 ]
 
 
-def dim_product(product: DataFrame, category: DataFrame, now: datetime | None = None) -> DataFrame:
+def dim_product(product: DataFrame, category: DataFrame, now: datetime | None = None,
+                model: DataFrame | None = None) -> DataFrame:
     """Products with a known category, with the category name attached.
 
     Products whose category is NULL or unknown are dropped (inner join); see
-    :func:`dropped_products` for the list.
+    :func:`dropped_products` for the list. With a table of product models, the model must
+    be known too and its name follows the category's.
     """
     names = category.select(
         F.col("ProductCategoryID").alias("id_product_category"), F.col("Name").alias("category_name")
     )
-    return rename(product, PRODUCT_COLUMNS).join(names, "id_product_category").select(
-        *[dst for _, dst in PRODUCT_COLUMNS], "category_name", audit_timestamp(now)
-    )
+    products, added = rename(product, PRODUCT_COLUMNS).join(names, "id_product_category"), ["category_name"]
+    if model is not None:
+        models = model.select(F.col("ProductModelID").alias("id_product_model"), F.col("Name").alias("model_name"))
+        products, added = products.join(models, "id_product_model"), [*added, "model_name"]
+    return products.select(*[dst for _, dst in PRODUCT_COLUMNS], *added, audit_timestamp(now))
 
 
 def dropped_products(product: DataFrame, category: DataFrame) -> DataFrame:
@@ -205,6 +226,11 @@ def fact_orders(header: DataFrame, detail: DataFrame, now: datetime | None = Non
     return joined.select(*[audit_timestamp(now) if c == "insert_date" else F.col(c) for c in FACT_ORDER])
 
 
+def with_order_day(fact: DataFrame) -> DataFrame:
+    """The fact with the day of each order, a partition column whose values don't grow with the orders."""
+    return fact.withColumn("order_day", F.to_date("order_date"))
+
+
 def restamp(df: DataFrame, now: datetime | None = None) -> DataFrame:
     """Replace ``insert_date`` in place with a fresh audit time."""
     return df.withColumns({"insert_date": audit_timestamp(now)})
@@ -246,32 +272,66 @@ def snapshot_to_bronze(lake: Lake, url: str, schema: str, properties: dict[str,
 
 
 
-def build_silver_dimensions(lake: Lake, tables, now: datetime | None = None) -> None:
-    """Build silver.dim_customer and silver.dim_product from ``tables`` (see :func:`tables_reader`)."""
+def build_silver_customer(lake: Lake, tables, now: datetime | None = None) -> None:
+    """Build silver.dim_customer from ``tables`` (see :func:`tables_reader`)."""
     read = tables_reader(lake.spark, tables)
     customer = dim_customer(read("retail_customer"), read("retail_customer_address"), read("retail_address"), now)
     save_table(customer, "silver.dim_customer", lake.path("silver", "dim_customer"))
-    product = dim_product(read("retail_product"), read("retail_product_category"), now)
+
+
+def build_silver_product(lake: Lake, tables, now: datetime | None = None) -> None:
+    """Build silver.dim_product from ``tables``, with model names if these are a lake that has them."""
+    read = tables_reader(lake.spark, tables)
+    has_models = isinstance(tables, Lake) and storage.exists(lake.spark, tables.path("bronze", PRODUCT_MODELS))
+    product = dim_product(read("retail_product"), read("retail_product_category"), now,
+                          read(PRODUCT_MODELS) if has_models else None)
     save_table(product, "silver.dim_product", lake.path("silver", "dim_product"))
 
 
+def build_silver_dimensions(lake: Lake, tables, now: datetime | None = None) -> None:
+    """Build both silver dimensions from ``tables`` (see :func:`tables_reader`)."""
+    build_silver_customer(lake, tables, now)
+    build_silver_product(lake, tables, now)
+
+
 def build_silver_fact(lake: Lake, tables, now: datetime | None = None,
                       partition_by: tuple[str, ...] = ("order_date",)) -> None:
-    """Build silver.fact_orders from ``tables`` (see :func:`tables_reader`), partitioned as given."""
+    """Build silver.fact_orders from ``tables`` (see :func:`tables_reader`), partitioned as given.
+
+    ``order_day`` adds that column. Prefer it where orders carry a time of day: ``order_date``
+    then gives a folder for each distinct time.
+    """
     read = tables_reader(lake.spark, tables)
     fact = fact_orders(read("order_header"), read("order_detail"), now)
+    fact = with_order_day(fact) if "order_day" in partition_by else fact
     save_table(fact, "silver.fact_orders", lake.path("silver", "fact_orders"), partition_by)
 
 
 def publish_gold(lake: Lake, table: str, now: datetime | None = None) -> None:
     """Copy a silver table to gold by location with a fresh audit time, keeping its partitioning."""
-    from lakeforge.sinks.tables import table_meta
-
     path = lake.path("silver", table)
     _, parts = table_meta(lake.spark, path)
     save_table(restamp(read_table(lake.spark, path), now), f"gold.{table}", lake.path("gold", table), parts)
 
 
+def refresh_layers(lake: Lake, now: datetime | None = None, gold_now: datetime | None = None) -> None:
+    """Build the silver tables from bronze alone and publish them to gold, the fact partitioned by day."""
+    build_silver_dimensions(lake, lake, now)
+    build_silver_fact(lake, lake, now, ("order_day",))
+    for table in ("dim_customer", "dim_product", "fact_orders"):
+        publish_gold(lake, table, gold_now)
+
+
+def gold_order_lines(lake: Lake) -> DataFrame:
+    """The gold fact's lines with their product and customer attributes, NULL where a dimension lacks the id."""
+    product = lake.read("gold", "dim_product").select("id_product", "product_name", "category_name", "model_name")
+    customer = lake.read("gold", "dim_customer").select(
+        "id_customer", F.col("name").alias("customer_name"), F.col("city").alias("customer_city"))
+    return lake.read("gold", "fact_orders").join(product, "id_product", "left").join(customer, "id_customer", "left").select(
+        "id_sales_order_detail", "id_sales_order", "order_date", "id_product", "product_name", "category_name", "model_name",
+        "id_customer", "customer_name", "customer_city", "qty_order", "total", "insert_date")
+
+
 def reload_fact_month(lake: Lake, header: DataFrame, detail: DataFrame, month: str,
                       now: datetime | None = None) -> None:
     """Rebuild one calendar month (``YYYY-MM``) of the partitioned fact.
@@ -284,7 +344,11 @@ def reload_fact_month(lake: Lake, header: DataFrame, detail: DataFrame, month: s
     end = F.to_timestamp_ntz(F.date_format(F.add_months(F.lit(f"{month}-01").cast("date"), 1), "yyyy-MM-dd HH:mm:ss"))
     in_month = (F.col("order_date") >= start) & (F.col("order_date") < end)
     rows = fact_orders(header.where((F.col("OrderDate") >= start) & (F.col("OrderDate") < end)), detail, now)
-    replace_partitions(rows, "silver.fact_orders", lake.path("silver", "fact_orders"), in_month, ["order_date"])
+    path = lake.path("silver", "fact_orders")
+    _, parts = table_meta(lake.spark, path)
+    if parts == ["order_day"]:
+        rows, in_month = with_order_day(rows), F.date_format("order_day", "yyyy-MM") == month
+    replace_partitions(rows, "silver.fact_orders", path, in_month, parts)
 
 
 # ---------------------------------------------------------------- reports
@@ -473,6 +537,26 @@ def fact_orders_enriched(fact: DataFrame, dim_prod: DataFrame, dim_cust: DataFra
     )
 
 
+def products_bought_together(header: DataFrame, detail: DataFrame) -> DataFrame:
+    """Pairs of products held by the same order, with both confidences and the lift over chance.
+
+    An order counts once per product, and only with a header. Rows made follow the products
+    of each single order, not how many orders a product is in.
+    """
+    held = detail.select(F.col("SalesOrderID").alias("id_order"), F.col("ProductID").alias("id_product")).join(
+        header.select(F.col("SalesOrderID").alias("id_order")), "id_order", "left_semi").distinct()
+    per_product = held.groupBy("id_product").agg(F.count(F.lit(1)).alias("n"))
+    total = held.agg(F.countDistinct("id_order").alias("n_all"))
+    other = held.select("id_order", F.col("id_product").alias("id_product_b"))
+    pairs = held.withColumnRenamed("id_product", "id_product_a").join(other, "id_order").where(
+        "id_product_a < id_product_b").groupBy("id_product_a", "id_product_b").agg(F.count(F.lit(1)).alias("n_orders"))
+    n, a, b = F.col("n_orders"), F.col("n_orders_a"), F.col("n_orders_b")
+    return pairs.join(per_product.toDF("id_product_a", "n_orders_a"), "id_product_a").join(
+        per_product.toDF("id_product_b", "n_orders_b"), "id_product_b").join(F.broadcast(total)).select(
+        "id_product_a", "id_product_b", "n_orders", "n_orders_a", "n_orders_b", (n / a).alias("confidence_ab"),
+        (n / b).alias("confidence_ba"), (n.cast("double") * F.col("n_all") / (a.cast("double") * b)).alias("lift"))
+
+
 # ---------------------------------------------------------------- queries over a table folder
 
 
@@ -489,7 +573,7 @@ def query_customer_primary_address(spark: SparkSession, tables_dir: str) -> Data
 def query_dim_customer(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
     """Build silver.dim_customer in a fresh lake and read it back."""
     lake = Lake.scratch(spark, "retail")
-    build_silver_dimensions(lake, tables_dir, now)
+    build_silver_customer(lake, tables_dir, now)
     return lake.read("silver", "dim_customer")
 
 
@@ -515,27 +599,30 @@ def query_fact_orders(spark: SparkSession, tables_dir: str, now: datetime | None
     return lake.read("silver", "fact_orders").select(*FACT_ORDER)
 
 
-def query_gold_dim_customer(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
+def query_gold_dim_customer(spark: SparkSession, tables_dir: str, now: datetime | None = None,
+                            gold_now: datetime | None = None) -> DataFrame:
     """Build silver.dim_customer, publish it to gold and read gold back."""
     lake = Lake.scratch(spark, "retail")
-    build_silver_dimensions(lake, tables_dir, now)
-    publish_gold(lake, "dim_customer", now)
+    build_silver_customer(lake, tables_dir, now)
+    publish_gold(lake, "dim_customer", gold_now or now)
     return lake.read("gold", "dim_customer")
 
 
-def query_gold_dim_product(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
+def query_gold_dim_product(spark: SparkSession, tables_dir: str, now: datetime | None = None,
+                           gold_now: datetime | None = None) -> DataFrame:
     """Build silver.dim_product, publish it to gold and read gold back."""
     lake = Lake.scratch(spark, "retail")
-    build_silver_dimensions(lake, tables_dir, now)
-    publish_gold(lake, "dim_product", now)
+    build_silver_product(lake, tables_dir, now)
+    publish_gold(lake, "dim_product", gold_now or now)
     return lake.read("gold", "dim_product")
 
 
-def query_gold_fact_orders(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
+def query_gold_fact_orders(spark: SparkSession, tables_dir: str, now: datetime | None = None,
+                           gold_now: datetime | None = None) -> DataFrame:
     """Build silver.fact_orders, publish it to gold with the same partitioning, read gold back."""
     lake = Lake.scratch(spark, "retail")
     build_silver_fact(lake, tables_dir, now)
-    publish_gold(lake, "fact_orders", now)
+    publish_gold(lake, "fact_orders", gold_now or now)
     return lake.read("gold", "fact_orders").select(*FACT_ORDER)
 
 
@@ -562,6 +649,11 @@ def query_fact_orders_enriched(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def query_products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than chance."""
+    return products_bought_together(source(spark, tables_dir, "order_header"), source(spark, tables_dir, "order_detail"))
+
+
 def query_orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines without a header and headers without lines."""
     return orphan_order_lines(source(spark, tables_dir, "order_header"), source(spark, tables_dir, "order_detail"))
@@ -675,6 +767,16 @@ SELECT h.SalesOrderID AS id_sales_order, h.RevisionNumber AS revision_number, h.
 FROM order_header h JOIN order_detail d ON d.SalesOrderID = h.SalesOrderID
 """
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT d.SalesOrderID AS o, d.ProductID AS p
+              FROM order_detail d JOIN order_header h ON h.SalesOrderID = d.SalesOrderID),
+     per AS (SELECT p, count(*) AS n FROM held GROUP BY p)
+SELECT a.p, b.p, count(*), any_value(x.n), any_value(y.n), count(*) / any_value(x.n), count(*) / any_value(y.n),
+       count(*)::DOUBLE * (SELECT count(DISTINCT o) FROM held) / (any_value(x.n)::DOUBLE * any_value(y.n))
+FROM held a JOIN held b ON a.o = b.o AND a.p < b.p JOIN per x ON x.p = a.p JOIN per y ON y.p = b.p
+GROUP BY a.p, b.p
+"""
+
 FACT_ORDERS_ENRICHED_SQL = f"""
 WITH f AS ({FACT_ORDERS_WITHOUT_AUDIT_SQL}),
      p AS ({DIM_PRODUCT_WITHOUT_AUDIT_SQL}),

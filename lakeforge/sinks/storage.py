@@ -93,3 +93,10 @@ def list_with_times(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     if not fs.exists(p):
         return []
     return [(s.getPath().getName(), int(s.getModificationTime())) for s in fs.listStatus(p)]
+
+
+def data_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number and total bytes of the data files directly inside a folder."""
+    fs, p = _fs_path(spark, path)
+    sizes = [int(s.getLen()) for s in fs.listStatus(p) if s.isFile() and s.getPath().getName()[0] not in "._"]
+    return len(sizes), sum(sizes)

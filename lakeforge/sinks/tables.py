@@ -17,14 +17,17 @@ it starts with an underscore) keeps the schema, column order and partition
 columns, so that reading by location gives back exactly the written types:
 a partition column discovered from folder names alone would lose them.
 
-These writes assume one writer per table at a time; readers running during a
-swap may briefly see no table.
+* :func:`compact_table` -- rewrite many small files into few large ones.
+
+These writes assume one writer per table at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,28 +68,35 @@ def table_meta(spark: SparkSession, path: str) -> tuple[T.StructType, list[str]]
     return T.StructType.fromJson(meta["schema"]), list(meta["partition_by"])
 
 
-def recover(spark: SparkSession, path: str) -> bool:
-    """Finish a swap that a lost driver left half done; True if a table was restored.
+def _waiting(spark: SparkSession, path: str) -> str | None:
+    """The newest complete staging folder of a table whose own folder is missing.
 
     A staging folder is complete once its metadata file is written, which
-    happens after all its data. If the table folder is missing while such a
-    staging folder exists, the newest one is moved into place.
+    happens after all its data.
     """
     if storage.exists(spark, path):
-        return False
+        return None
     parent, _, leaf = path.rstrip("/").rpartition("/")
     staging = f"{parent}/_staging"
     done = [(t, n) for n, t in storage.list_with_times(spark, staging)
             if n.startswith(f"{leaf}-") and storage.exists(spark, f"{staging}/{n}/{META_FILE}")]
-    if not done:
-        return False
-    storage.rename(spark, f"{staging}/{max(done)[1]}", path)
-    return True
+    return f"{staging}/{max(done)[1]}" if done else None
+
+
+def recover(spark: SparkSession, path: str) -> bool:
+    """Finish a swap that a lost driver left half done; True if a table was restored. For writers only."""
+    stage = _waiting(spark, path)
+    if stage is not None:
+        storage.rename(spark, stage, path)
+    return stage is not None
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table by location with its saved schema, columns in written order."""
-    recover(spark, path)
+    """Read a table by location with its saved schema, columns in written order.
+
+    In the middle of a swap, the complete staged copy is read; a reader never moves it.
+    """
+    path = _waiting(spark, path) or path
     meta = table_meta(spark, path)
     if meta is None:
         return spark.read.parquet(path)
@@ -256,6 +266,8 @@ def append_rows(df: DataFrame, name: str, path: str, partition_by: list[str] | t
     ensure_registered(spark, name, path, old, parts)
     _grow_table(spark, name, path, merged, added, parts)
     aligned = align(df, merged)
+    if parts:
+        aligned = aligned.hint("rebalance", *parts)  # few files per partition value
     aligned.select(*_catalog_order(spark, name)).write.insertInto(name)
     spark.catalog.refreshTable(name)
 
@@ -269,20 +281,33 @@ def _check_inside(df: DataFrame, predicate: Column) -> None:
         raise RowsOutsidePredicate("input rows fall outside the replace predicate; nothing was written")
 
 
+@contextmanager
+def _checked_rows(df: DataFrame, path: str, predicate: Column) -> Iterator[DataFrame]:
+    """``df`` written once beside the table and checked, so that it is computed only once."""
+    spark, incoming = df.sparkSession, _sibling(path, "incoming")
+    try:
+        df.write.parquet(incoming)
+        rows = spark.read.schema(df.schema).parquet(incoming)
+        _check_inside(rows, predicate)
+        yield rows
+    finally:
+        storage.delete_own(spark, incoming)
+
+
 def replace_where(df: DataFrame, name: str, path: str, predicate: Column,
                   partition_by: list[str] | tuple[str, ...] = ()) -> None:
     """Old rows where ``predicate`` is false or NULL, plus ``df``; the table is rewritten through staging."""
     spark = df.sparkSession
-    _check_inside(df, predicate)
+    recover(spark, path)
     meta = table_meta(spark, path)
-    if meta is None:
-        save_table(df, name, path, partition_by)
-        return
-    old, parts = meta
-    merged, _ = merge_schema(old, df.schema)
-    kept = read_table(spark, path).filter(~F.coalesce(predicate, F.lit(False)))
-    result = align(kept, merged).unionByName(align(df, merged))
-    save_table(result, name, path, parts)
+    with _checked_rows(df, path, predicate) as rows:
+        if meta is None:
+            save_table(rows, name, path, partition_by)
+            return
+        old, parts = meta
+        merged, _ = merge_schema(old, df.schema)
+        kept = read_table(spark, path).filter(~F.coalesce(predicate, F.lit(False)))
+        save_table(align(kept, merged).unionByName(align(rows, merged)), name, path, parts)
 
 
 def _partition_literal(value) -> str:
@@ -304,8 +329,8 @@ def replace_partitions(df: DataFrame, name: str, path: str, predicate: Column,
     partition_by = list(partition_by)
     meta = table_meta(spark, path)
     if meta is None:
-        _check_inside(df, predicate)
-        save_table(df, name, path, partition_by)
+        with _checked_rows(df, path, predicate) as rows:
+            save_table(rows, name, path, partition_by)
         return
     old, parts = meta
     if parts != partition_by:
@@ -356,3 +381,42 @@ def replace_partitions(df: DataFrame, name: str, path: str, predicate: Column,
     # The catalog already knows the written partitions (inserts register them,
     # static overwrites drop emptied ones), so no listing of the whole table.
     spark.catalog.refreshTable(name)
+
+
+# ---------------------------------------------------------------- small files
+
+
+def compact_table(spark: SparkSession, name: str, path: str, file_bytes: int = 64 * 2**20) -> bool:
+    """Rewrite an unpartitioned table with at most one file per full ``file_bytes`` of data, plus one.
+
+    Rows, name, location, comment and properties stay. The new files are staged and swapped in
+    whole, so a run cut short loses and doubles nothing. False if the table was compact already.
+    """
+    recover(spark, path)
+    schema, parts = table_meta(spark, path)
+    if parts:
+        raise ValueError(f"{name} is partitioned; its appends already write few files per partition")
+    files, size = storage.data_files(spark, path)
+    if files <= size // file_bytes + 1:
+        return False
+    rows = read_table(spark, path)
+    while True:
+        stage = _sibling(path, "staging")
+        rows.coalesce(size // file_bytes + 1).write.parquet(stage)
+        files, size = storage.data_files(spark, stage)
+        if files <= size // file_bytes + 1:
+            break
+        storage.delete_own(spark, stage)  # larger files compress better, so fewer are enough
+    _write_meta(spark, stage, schema, parts)
+    _swap_into_place(spark, stage, path)
+    spark.catalog.refreshTable(name)
+    return True
+
+
+def replace_lines(lines: DataFrame, path: str) -> None:
+    """Replace a folder of text files, from which ``lines`` may be read, with these lines."""
+    spark, stage = lines.sparkSession, _sibling(path, "staging")
+    lines.write.text(stage)
+    _write_meta(spark, stage, lines.schema, [])
+    _swap_into_place(spark, stage, path)
+    spark.catalog.refreshByPath(storage.qualify(spark, path))

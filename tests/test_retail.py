@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,10 +53,17 @@ def test_fact_orders_partitioned(spark, tdir):
 
 
 def test_gold_copies_restamp_only(spark, tdir):
-    gold = R.query_gold_dim_customer(spark, tdir, now=NOW)
+    later = NOW + timedelta(hours=1)
+    stamps = {STAMP + timedelta(hours=1)}
+    gold = R.query_gold_dim_product(spark, tdir, now=NOW, gold_now=later)
+    assert {r[0] for r in gold.select("insert_date").distinct().collect()} == stamps
+    assert_same_rows(gold.drop("insert_date"), duck(tdir, R.DIM_PRODUCT_WITHOUT_AUDIT_SQL))
+    gold = R.query_gold_dim_customer(spark, tdir, now=NOW, gold_now=later)
+    assert {r[0] for r in gold.select("insert_date").distinct().collect()} == stamps
     assert gold.columns == R.DIM_CUSTOMER_ORDER
     assert_same_rows(gold.drop("insert_date"), duck(tdir, R.DIM_CUSTOMER_WITHOUT_AUDIT_SQL))
-    fact = R.query_gold_fact_orders(spark, tdir, now=NOW)
+    fact = R.query_gold_fact_orders(spark, tdir, now=NOW, gold_now=later)
+    assert {r[0] for r in fact.select("insert_date").distinct().collect()} == stamps
     assert_same_rows(fact.drop("insert_date"), duck(tdir, R.FACT_ORDERS_WITHOUT_AUDIT_SQL))
 
 
@@ -77,6 +84,7 @@ def test_month_reload_touches_only_that_month(spark):
     "query, sql",
     [
         ("query_fact_orders_enriched", "FACT_ORDERS_ENRICHED_SQL"),
+        ("query_products_bought_together", "PRODUCTS_BOUGHT_TOGETHER_SQL"),
         ("query_orphan_order_lines", "ORPHAN_ORDER_LINES_SQL"),
         ("query_customers_without_address", "CUSTOMERS_WITHOUT_ADDRESS_SQL"),
         ("query_customer_order_summary", "CUSTOMER_ORDER_SUMMARY_SQL"),

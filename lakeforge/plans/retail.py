@@ -546,15 +546,15 @@ def products_bought_together(header: DataFrame, detail: DataFrame) -> DataFrame:
     held = detail.select(F.col("SalesOrderID").alias("id_order"), F.col("ProductID").alias("id_product")).join(
         header.select(F.col("SalesOrderID").alias("id_order")), "id_order", "left_semi").distinct()
     per_product = held.groupBy("id_product").agg(F.count(F.lit(1)).alias("n"))
-    total = held.agg(F.countDistinct("id_order").alias("n_all"))
+    total = held.agg(F.countDistinct("id_order")).scalar()
     other = held.select("id_order", F.col("id_product").alias("id_product_b"))
     pairs = held.withColumnRenamed("id_product", "id_product_a").join(other, "id_order").where(
         "id_product_a < id_product_b").groupBy("id_product_a", "id_product_b").agg(F.count(F.lit(1)).alias("n_orders"))
     n, a, b = F.col("n_orders"), F.col("n_orders_a"), F.col("n_orders_b")
     return pairs.join(per_product.toDF("id_product_a", "n_orders_a"), "id_product_a").join(
-        per_product.toDF("id_product_b", "n_orders_b"), "id_product_b").join(F.broadcast(total)).select(
+        per_product.toDF("id_product_b", "n_orders_b"), "id_product_b").select(
         "id_product_a", "id_product_b", "n_orders", "n_orders_a", "n_orders_b", (n / a).alias("confidence_ab"),
-        (n / b).alias("confidence_ba"), (n.cast("double") * F.col("n_all") / (a.cast("double") * b)).alias("lift"))
+        (n / b).alias("confidence_ba"), (n.cast("double") * total / (a.cast("double") * b)).alias("lift"))
 
 
 # ---------------------------------------------------------------- queries over a table folder

@@ -31,11 +31,6 @@ def read_json_glob(spark: SparkSession, dataset_dir: str, schema: T.StructType |
     return spark.read.schema(schema).json(f"{dataset_dir.rstrip('/')}/*")
 
 
-def read_table_by_name(spark: SparkSession, name: str) -> DataFrame:
-    """Read a registered table or view by name."""
-    return spark.table(name)
-
-
 def load_schema(spark: SparkSession, location: str) -> T.StructType | None:
     """A schema saved by :func:`save_schema`, or None when none was saved yet."""
     text = storage.read_text(spark, f"{location.rstrip('/')}/schema.json")

@@ -5,9 +5,9 @@ among ``NEAR`` neighbours ends a chunk. The cuts depend on the nearby words only
 insertion elsewhere doesn't shift them, and every passage of ``LEAST_WORDS`` words holds
 a whole chunk. Chunks are matched by digest over all documents.
 
-A run of chunks that stand in the same order in one other document is a repeated passage
-if it is long enough. A shorter run, which may be the inside of one, is laid beside the
-matching place in the other document and grown word by word as far as both texts agree.
+Chunks that several documents have only say where to look. Around them, every run of
+``LEAST_WORDS`` words is matched as a whole over all documents, so a passage is found
+whatever other documents share its parts, and its bounds are exact.
 """
 
 from __future__ import annotations
@@ -20,20 +20,21 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
 from lakeforge.llm.bpe import slices
 from lakeforge.llm.decontamination import remove_spans, words_of
 from lakeforge.llm.gear import gear_hashes
+from lakeforge.llm.near_duplicates import WordHashes
 from lakeforge.llm.workers import ship, stored, whole_text
 
 LEAST_WORDS = 50
 NEAR = 16
 HASH_BYTES = 8
 FOLLOWING = 3  # words after a chunk that its digest covers as well
-#: A passage reaches at most so many words beyond its run of matching chunks: the hash of a
+#: The words of a run of ``LEAST_WORDS`` whose chunks lie in the run whatever stands around it: the hash of a
 #: word looks at up to four words before it, the next cut is at most ``NEAR`` words away.
-EDGES = 2 * NEAR + HASH_BYTES // 2 + FOLLOWING + 1
+BEFORE, AFTER = NEAR + HASH_BYTES // 2, LEAST_WORDS - NEAR - FOLLOWING + 1
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def chunk_ends(words: list[bytes], near: int = NEAR) -> np.ndarray:
@@ -73,122 +74,103 @@ def chunks_of(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _runs(chunks: list[dict]) -> Iterator[list[dict]]:
-    """Runs of adjacent chunks that are as adjacent in one other document."""
-    run: list[dict] = []
-    for c in sorted(chunks, key=lambda c: c["start"]):
-        if run and (c["start"], c["other"], c["there"] - run[-1]["there"]) != (
-                run[-1]["end"], run[-1]["other"], c["start"] - run[-1]["start"]):
-            yield run
-            run = []
-        run.append(c)
-    if run:
-        yield run
+def _stretches(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Bounds of the runs of adjacent chunks."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], ends[order]
+    breaks = np.flatnonzero(starts[1:] != ends[:-1]) + 1
+    return zip(starts[np.append(0, breaks)].tolist(), ends[np.append(breaks, len(ends)) - 1].tolist())
 
 
-def _grow(a: list[bytes], i: int, b: list[bytes], j: int) -> tuple[int, int]:
-    """The longest stretch of ``a`` around word ``i`` that agrees with ``b`` around word ``j``."""
-    if i >= len(a) or j >= len(b) or a[i] != b[j]:
-        return i, i
-    low, high = 0, 1
-    while low < min(i, j) and a[i - low - 1] == b[j - low - 1]:
-        low += 1
-    while i + high < len(a) and j + high < len(b) and a[i + high] == b[j + high]:
-        high += 1
-    return i - low, i + high
+def _window_hashes(words: np.ndarray, n: int = LEAST_WORDS) -> np.ndarray:
+    """A 64-bit hash of each run of ``n`` word hashes, made of runs of 1, 2, 4 ... words."""
+    def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        h = (a * _FACTOR ^ b) * _FACTOR
+        return h ^ (h >> np.uint64(32))
+
+    count, whole, done, part, size = len(words) - n + 1, None, 0, words, 1
+    while size <= n:
+        if n & size:
+            piece = part[done:done + count]
+            whole = piece if whole is None else joined(whole, piece)
+            done += size
+        part, size = joined(part[:-size], part[size:]), 2 * size
+    return whole
+
+
+def _windows(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """(hash, id, start): the runs of ``LEAST_WORDS`` words that may stand in another document.
+
+    ``repeated`` has the bounds of each document's repeated chunks. Cuts, and so the chunks
+    of the words ``BEFORE`` to ``AFTER`` of such a run, follow from its own words alone.
+    """
+    rows = repeated.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")).join(
+        texts, "id").select("id", "starts", "ends", "text")
+    schema = T.StructType([T.StructField("hash", T.LongType()), rows.schema["id"], T.StructField("start", T.IntegerType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            texts = batch.column(3).to_pylist()
+            for first, last in slices(texts):
+                found, rows, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                for row in range(first, last):
+                    bounds = (batch.column(c)[row].values.to_numpy() for c in (1, 2))
+                    within = [(max(0, a - BEFORE), b - AFTER + 1) for a, b in _stretches(*bounds)]
+                    within = [(a, b) for a, b in within if a < b]
+                    words = hashes.of(texts[row]) if within else None
+                    for a, b in within:
+                        if len(part := words[a:b + LEAST_WORDS - 1]) >= LEAST_WORDS:
+                            found.append(_window_hashes(part))
+                            rows.append(np.full(len(found[-1]), row))
+                            places.append(a + np.arange(len(found[-1])))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found).view(np.int64)), batch.column(0).take(pa.array(np.concatenate(rows))),
+                     pa.array(np.concatenate(places).astype(np.int32))], names=schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _in_several(rows: DataFrame, value: str) -> DataFrame:
+    """(value, first_id): the values that several documents have, with the smallest id."""
+    return rows.groupBy(value).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where(
+        "first_id != last_id").drop("last_id")
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, start, end, first_id): passages of 50 words or more that another document has too.
 
     Passages that overlap or touch are one row. ``start`` and ``end`` count words (runs of digits, letters and characters beyond
-    ASCII, in lower case) and ``first_id`` is the smallest key found with part of the
-    passage. Long passages may lose up to a chunk at either end. Documents without such a
-    passage, NULL and empty ones among them, and rows with a NULL key have no row. Keys must be unique.
+    ASCII, in lower case) and ``first_id`` is the smallest key that has 50 words of the
+    passage. Documents without such a passage, NULL and empty ones among them, and rows with
+    a NULL key have no row. Keys must be unique.
     """
     ship(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), whole_text(text).alias("text")).where("id is not null")
-    kind = texts.schema["id"].dataType
     chunks = stored(chunks_of(texts), "chunks")
-    place = F.struct("id", "start")
-    repeated = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
-        "first.id != last.id")
-    other = F.when(F.col("first.id") == F.col("id"), F.col("last")).otherwise(F.col("first"))
-    marked = chunks.join(repeated, "digest").select(
-        "id", F.struct("start", "end", F.col("first.id").alias("first"), other["id"].alias("other"),
-                       other["start"].alias("there")).alias("chunk"))
-    schema = T.StructType([
-        T.StructField("id", kind), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
-        T.StructField("first_id", kind), T.StructField("other", kind), T.StructField("there", T.IntegerType())])
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for i, found in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for run in _runs(found.as_py()):
-                    first, words = min(c["first"] for c in run), run[-1]["end"] - run[0]["start"]
-                    if words >= LEAST_WORDS:
-                        out.append((i, run[0]["start"], run[-1]["end"], first, None, None))
-                    elif words + EDGES >= LEAST_WORDS:
-                        out.append((i, run[0]["start"], run[-1]["end"], first, run[0]["other"], run[0]["there"]))
-            columns = zip(*out) if out else [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=schema.names)
-
-    types = [pa.int32() if f.dataType == T.IntegerType() else to_arrow_type(kind) for f in schema]
-    lists = marked.groupBy("id").agg(F.collect_list("chunk").alias("chunks"))
-    found = stored(lists.mapInArrow(runs, schema), "runs")
-    near = T.StructType([*schema.fields, T.StructField("from", T.IntegerType()), T.StructField("near", T.BinaryType())])
-
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts, words = [], []
-            for a, b, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(6)):
-                starts.append(max(0, a - LEAST_WORDS))
-                words.append(b" ".join(words_of(text.as_py())[starts[-1]:b + LEAST_WORDS]))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:6], pa.array(starts, pa.int32()), pa.array(words, pa.binary())], names=near.names)
-
-    unsure = found.where("other is not null").join(texts, "id").select(*schema.names, "text").mapInArrow(
-        surroundings, near).join(texts.toDF("other", "text"), "other").select(
-        "id", "start", "first_id", "there", "from", "near", "text")
-    passage = T.StructType(schema.fields[:4])
+    windows = stored(_windows(texts, chunks.join(_in_several(chunks, "digest"), "digest")), "windows")
+    found = windows.join(_in_several(windows, "hash"), "hash").groupBy("id").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("first_id").alias("firsts"))
+    kind = texts.schema["id"].dataType
+    passage = T.StructType([T.StructField("id", kind), T.StructField("start", T.IntegerType()),
+                            T.StructField("end", T.IntegerType()), T.StructField("first_id", kind)])
 
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, there = None, []
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep, starts, ends = [], [], []
-            for row, (start, place, offset, near) in enumerate(zip(*(batch.column(c).to_pylist() for c in (1, 3, 4, 5)))):
-                text = batch.column(6)[row].as_py()
-                if text != last:
-                    last, there = text, words_of(text)
-                a, b = _grow(near.split(), start - offset, there, place)
-                if b - a >= LEAST_WORDS:
-                    keep.append(row)
-                    starts.append(offset + a)
-                    ends.append(offset + b)
-            at = pa.array(keep, pa.int64())
+            rows = np.repeat(np.arange(len(batch)), batch.column(1).value_lengths().to_numpy())
+            starts = batch.column(1).flatten().to_numpy()
+            order = np.lexsort((starts, rows))
+            rows, starts, firsts = rows[order], starts[order], batch.column(2).flatten().take(pa.array(order))
+            new = np.append(True, (rows[1:] != rows[:-1]) | (starts[1:] > starts[:-1] + LEAST_WORDS))[:len(rows)]
+            opening = np.flatnonzero(new)
+            closing = np.append(opening[1:], len(rows))[:len(opening)] - 1
+            least = pa.table({"passage": np.cumsum(new), "first": firsts}).group_by("passage").aggregate(
+                [("first", "min")]).sort_by("passage")["first_min"].combine_chunks()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()),
-                 batch.column(2).take(at)], names=passage.names)
+                [batch.column(0).take(pa.array(rows[opening])), pa.array(starts[opening]),
+                 pa.array(starts[closing] + np.int32(LEAST_WORDS)), least], names=passage.names)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: list[list] = []
-            for i, spans in zip(batch.column(0).to_pylist(), batch.column(1)):
-                end = -1
-                for span in spans.as_py():
-                    if span["start"] <= end:
-                        out[-1][2] = end = max(end, span["end"])
-                        out[-1][3] = min(out[-1][3], span["first_id"])
-                    else:
-                        end = span["end"]
-                        out.append([i, span["start"], end, span["first_id"]])
-            columns = zip(*out) if out else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=passage.names)
-
-    spans = found.where("other is null").select(passage.names).unionByName(unsure.mapInArrow(grow, passage))
-    return spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "first_id"))).alias("spans")
-                                   ).mapInArrow(merge, passage).withColumnRenamed("id", key)
+    return found.mapInArrow(merge, passage).withColumnRenamed("id", key)
 
 
 def remove_repeats(docs: DataFrame, passages: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

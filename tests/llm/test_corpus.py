@@ -141,6 +141,20 @@ def test_repeated_passages_equal_a_plain_scan(docs):
     assert got == {9, 10, 11, 12, 14}
 
 
+def test_passages_whose_parts_also_stand_elsewhere(spark):
+    rng, rows, want = np.random.default_rng(3), [], {}
+    for i in range(0, 400, 4):
+        n = int(rng.integers(50, 91))
+        passage, half = prose(1000 + i, n).split(), n // 2
+        for j, part in enumerate((passage[:half], passage[half:], passage, passage)):
+            before = int(rng.integers(0, 60))
+            rows.append((i + j, " ".join([*prose(9000 + i + j, before).split(), *part, *prose(5000 + i + j, 40).split()])))
+            if j > 1:
+                want[i + j] = (before, before + n, i + 2)
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.start, r.end, r.first_id) for r in got} == want and len(got) == len(want)
+
+
 def test_token_counts_equal_the_best_segmentation():
     scores = {"▁": -3.0, "▁a": -2.0, "ab": -2.5, "b": -2.0, "▁ab": -4.5, "c": -1.0}
     counter = token_counts.TrieCounter(scores)

@@ -43,7 +43,7 @@ LEAST_AGREEING = 30
 FEW = 0.05
 BLOCK = 1024
 IDF_BUCKETS = 2**18
-POOL = 2**14
+CELLS = 2**8
 MATRIX = 2**15
 MAX_WORDS = 1_000_000
 _M = np.uint64(0x9E3779B97F4A7C15)
@@ -109,45 +109,65 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return both / max(float(a[1].sum()) + float(b[1].sum()) - both, 1e-12)
 
 
+def _mixed(h: np.ndarray) -> np.ndarray:
+    h = (h ^ (h >> np.uint64(32))) * _M
+    return h ^ (h >> np.uint64(29))
+
+
 class Sampler:
     """Improved consistent weighted sampling.
 
-    The random numbers of a shingle for a sample come from a fixed pool, picked by the
-    shingle's hash. Shingles that pick the same numbers are told apart by their hashes.
+    The random numbers r, c and beta of a shingle for a sample come from a hash of both, so
+    long texts have as many different ones as shingles. The first bits of the hash tell in
+    which of ``CELLS`` ranges r and c lie. Most shingles can't win with any numbers from
+    theirs; only for the others are the numbers worked out.
     """
 
     def __init__(self) -> None:
-        rng = np.random.default_rng(11)
-        self.r = rng.gamma(2, 1, POOL).astype(np.float32)
-        self.log_c = np.log(rng.gamma(2, 1, POOL)).astype(np.float32)
-        self.beta = rng.random(POOL).astype(np.float32)
-        self.odd = rng.integers(1, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-        self.least = self.log_c - self.r
-
-    def _draw(self, pick: np.ndarray, log_w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self.odd = np.random.default_rng(11).integers(1, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        # The gamma distribution of shape 2: values, and logarithms of the shares below and above them
+        self.values = np.geomspace(1e-6, 60, 400)
+        above = (1 + self.values) * np.exp(-self.values)
+        self.log_below = np.log(-np.expm1(-self.values) - self.values * np.exp(-self.values))
+        self.log_above = np.log(above)[::-1]
+        self.log_values, self.falling = np.log(self.values), self.values[::-1]
+        edges = np.log(np.arange(1, CELLS) / CELLS)
+        most_r = np.append(np.inf, np.interp(edges, self.log_above, self.falling))
+        least_c = np.append(-np.inf, np.interp(edges, self.log_below, self.log_values))
+        self.least = (least_c - most_r[:, None] - 1e-3).astype(np.float32).ravel()  # the slack covers rounding
+
+    def _draw(self, h: np.ndarray, log_w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draws and quantised weights; the shingle with the smallest draw is the sample."""
-        r, beta = self.r[pick], self.beta[pick]
+        cell, more = (h >> np.uint64(48)).astype(np.int64), _mixed(h)
+        above = (cell // CELLS + ((more >> np.uint64(32)) + 0.5) / 2**32) / CELLS
+        below = (cell % CELLS + ((more & np.uint64(2**32 - 1)) + 0.5) / 2**32) / CELLS
+        r = np.interp(np.log(above), self.log_above, self.falling)
+        log_c = np.interp(np.log(below), self.log_below, self.log_values)
+        beta = (_mixed(more) >> np.uint64(11)) / 2**53
         t = np.floor(log_w / r + beta)
-        return self.log_c[pick] - r * (t - beta + 1), t
+        return log_c - r * (t - beta + 1), t
 
     def samples(self, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One 64-bit value per sample, made of the winning shingle and its quantised weight."""
-        log_w, n = np.log(weights), len(hashes)
+        log_w, n = np.log(weights.astype(np.float64)), len(hashes)
         winners, levels = np.empty(SAMPLES, np.int64), np.empty(SAMPLES, np.int64)
+        # The smallest draw is below this in all but one of 400 samples; in that one, every shingle is drawn.
+        bound = np.log(6 / weights.sum(dtype=np.float64))
+        reach = (log_w + bound).astype(np.float32)
         at_once = max(1, min(SAMPLES, MATRIX // n))
         for k in range(0, SAMPLES, at_once):
-            pick = (hashes * self.odd[k:k + at_once, None] >> np.uint64(50)).view(np.int64)
-            least = self.least.take(pick, mode="clip") - log_w
-            rows, likely = np.arange(len(least)), least.argmin(1)
-            bound = self._draw(pick[rows, likely], log_w[likely])[0]
-            # Only shingles whose least possible draw is below a known one can win; the slack covers rounding.
-            row, col = np.divmod(np.flatnonzero(least <= bound[:, None] + np.float32(1e-4)), n)
-            drawn, level = self._draw(pick[row, col], log_w[col])
-            lowest = np.minimum.reduceat(drawn, np.searchsorted(row, rows))
+            h = hashes * self.odd[k:k + at_once, None]
+            likely = np.flatnonzero(self.least.take((h >> np.uint64(48)).view(np.int64), mode="clip") <= reach)
+            row, col = np.divmod(likely, n)
+            drawn, level = self._draw(h.ravel()[likely], log_w[col])
+            lowest = np.full(len(h), np.inf)
+            np.minimum.at(lowest, row, drawn)
             won = np.flatnonzero(drawn == lowest[row])
-            won = won[np.searchsorted(row[won], rows)]
-            winners[k:k + at_once], levels[k:k + at_once] = col[won], level[won]
+            winners[k + row[won]], levels[k + row[won]] = col[won], level[won]
+            for i in np.flatnonzero(lowest > bound):
+                drawn, level = self._draw(h[i], log_w)
+                winners[k + i] = drawn.argmin()
+                levels[k + i] = level[winners[k + i]]
         out = hashes[winners] * _M + levels.astype(np.uint64)
         return out ^ (out >> np.uint64(29))
 

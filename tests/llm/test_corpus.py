@@ -177,6 +177,21 @@ def test_near_duplicates(docs):
     assert all(got[i] == i for i in (0, 1, 2, 3, 8, 13, 14, 15, 16))
 
 
+@pytest.mark.parametrize("n", [300, 200_000])
+def test_samples_agree_as_often_as_texts_are_similar(n):
+    rng, sampler, agreeing, similar = np.random.default_rng(7), near_duplicates.Sampler(), [], []
+    for _ in range(12):
+        h, weight = rng.integers(0, 2**64, n + n // 13, dtype=np.uint64), rng.uniform(1.5, 2.5, n + n // 13).astype(np.float32)
+        weight[:n // 13] *= 1.3
+        weight[n:] *= 1.3
+        texts = [(h[at], weight[at]) for at in (np.argsort(h[:n]), n // 13 + np.argsort(h[n // 13:]))]
+        a, b = (sampler.samples(*t) for t in texts)
+        agreeing.append((a == b).sum())
+        similar.append(near_duplicates.weighted_jaccard(*texts))
+    assert min(agreeing) >= near_duplicates.LEAST_AGREEING
+    assert abs(np.mean(agreeing) / near_duplicates.SAMPLES - np.mean(similar)) < 0.05
+
+
 def test_blocks_find_every_close_pair_of_different_classes(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 7)
     rng = np.random.default_rng(5)

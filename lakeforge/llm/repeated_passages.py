@@ -137,12 +137,32 @@ def _in_several(rows: DataFrame, value: str) -> DataFrame:
         "first_id != last_id").drop("last_id")
 
 
+def _later(starts: np.ndarray, own: np.ndarray, opening: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """Per passage, the bounds of what only runs that aren't the document's ``own`` cover.
+
+    ``opening`` has the place of each passage's first run in ``starts``.
+    """
+    lengths = ends - starts[opening] + 1  # passages stand one word apart
+    shift = np.cumsum(lengths, dtype=np.int64) - lengths - starts[opening]
+    at = starts + np.repeat(shift, np.diff(np.append(opening, len(starts))))
+    size = int(lengths.sum(dtype=np.int64)) + 1
+
+    def covered(runs: np.ndarray) -> np.ndarray:
+        return np.cumsum(np.bincount(runs, minlength=size) - np.bincount(runs + LEAST_WORDS, minlength=size)) > 0
+
+    bounds = np.flatnonzero(np.diff(np.append(False, covered(at[~own]) & ~covered(at[own])).astype(np.int8)))
+    passages = np.searchsorted(shift + starts[opening], bounds, "right") - 1
+    offsets = np.append(0, np.cumsum(np.bincount(passages, minlength=len(opening))))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array((bounds - shift[passages]).astype(np.int32)))
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, start, end, first_id): passages of 50 words or more that another document has too.
+    """(key, start, end, first_id, later): passages of 50 words or more that another document has too.
 
     Passages that overlap or touch are one row. ``start`` and ``end`` count words (runs of digits, letters and characters beyond
     ASCII, in lower case) and ``first_id`` is the smallest key that has 50 words of the
-    passage. Documents without such a passage, NULL and empty ones among them, and rows with
+    passage. ``later`` lists start and end, in turn, of the stretches in it that smaller keys have,
+    without the runs of 50 words that no smaller key has. Documents without such a passage, NULL and empty ones among them, and rows with
     a NULL key have no row. Keys must be unique.
     """
     ship(docs.sparkSession)
@@ -150,10 +170,12 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     chunks = stored(chunks_of(texts), "chunks")
     windows = stored(_windows(texts, chunks.join(_in_several(chunks, "digest"), "digest")), "windows")
     found = windows.join(_in_several(windows, "hash"), "hash").groupBy("id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("first_id").alias("firsts"))
+        F.collect_list("start").alias("starts"), F.collect_list("first_id").alias("firsts"),
+        F.collect_list(F.col("first_id") == F.col("id")).alias("own"))
     kind = texts.schema["id"].dataType
     passage = T.StructType([T.StructField("id", kind), T.StructField("start", T.IntegerType()),
-                            T.StructField("end", T.IntegerType()), T.StructField("first_id", kind)])
+                            T.StructField("end", T.IntegerType()), T.StructField("first_id", kind),
+                            T.StructField("later", T.ArrayType(T.IntegerType()))])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,26 +188,30 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
             closing = np.append(opening[1:], len(rows))[:len(opening)] - 1
             least = pa.table({"passage": np.cumsum(new), "first": firsts}).group_by("passage").aggregate(
                 [("first", "min")]).sort_by("passage")["first_min"].combine_chunks()
+            own = batch.column(3).flatten().to_numpy(zero_copy_only=False)[order]
+            ends = starts[closing] + np.int32(LEAST_WORDS)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows[opening])), pa.array(starts[opening]),
-                 pa.array(starts[closing] + np.int32(LEAST_WORDS)), least], names=passage.names)
+                [batch.column(0).take(pa.array(rows[opening])), pa.array(starts[opening]), pa.array(ends), least,
+                 _later(starts, own, opening, ends)], names=passage.names)
 
     return found.mapInArrow(merge, passage).withColumnRenamed("id", key)
 
 
 def remove_repeats(docs: DataFrame, passages: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents, all columns kept, without the passages that a smaller key has too."""
-    spans = passages.where(F.col("first_id") != F.col(key)).groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+    """The documents, all columns kept, without what they repeat of smaller keys.
+
+    Every run of 50 words stays whole in the document with the smallest key that has it.
+    """
+    spans = passages.where(F.size("later") > 0).groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("start", "later"))).alias("_spans"))
 
     @F.udf(T.StringType())
     def cut(value, spans):
-        return remove_spans(value, [bound for span in spans for bound in span])
+        return remove_spans(value, [bound for span in spans for bound in span["later"]]) if spans else value
 
-    return docs.join(spans, key, "left").withColumn(
-        text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(cut(text, "_spans"))).select(*docs.columns)
+    return docs.join(spans, key, "left").withColumn(text, cut(text, "_spans")).select(*docs.columns)
 
 
 def query_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage of 50 words or more that several documents share, per document."""
-    return repeated_passages(spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet"))
+    return repeated_passages(spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")).drop("later")

@@ -155,6 +155,15 @@ def test_passages_whose_parts_also_stand_elsewhere(spark):
     assert {r.doc_id: (r.start, r.end, r.first_id) for r in got} == want and len(got) == len(want)
 
 
+def test_one_copy_of_every_passage_stays(spark):
+    a, b, c = (prose(i, 55) for i in (71, 72, 73))
+    rows = [(0, None), (1, a), (5, f"{a} {b}"), (9, b), (10, f"{prose(74, 20)} {b} {c}"), (11, f"{c} {prose(75, 9)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = repeated_passages.remove_repeats(docs, repeated_passages.repeated_passages(docs)).collect()
+    assert {r.doc_id: (r.text or "").split() for r in kept} == {
+        0: [], 1: a.split(), 5: b.split(), 9: [], 10: f"{prose(74, 20)} {c}".split(), 11: prose(75, 9).split()}
+
+
 def test_token_counts_equal_the_best_segmentation():
     scores = {"▁": -3.0, "▁a": -2.0, "ab": -2.5, "b": -2.0, "▁ab": -4.5, "c": -1.0}
     counter = token_counts.TrieCounter(scores)

@@ -35,6 +35,7 @@ AFFIXES = (1, 2, 3, 4)
 TRAIN_ROWS = 1000
 PASSAGES = 2
 PASSAGE = 25
+HASHES = 2**40
 
 #: A word is in a language's lexicon if this many of its training passages have it.
 LEXICON_PASSAGES = 3
@@ -192,10 +193,14 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str =
           rows: int = TRAIN_ROWS) -> LanguageModel | None:
     """Learn from the documents with a key, a text and a label; None if there are none with letters."""
     ship(docs.sparkSession)
-    known = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("string").alias("label")).dropna()
+    known = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("string").alias("label"))
+    keys = known.select("label", "key").dropna()
+    # A first choice by hash leaves about four times as many keys as needed, however many there are.
+    share = F.ceil(4.0 * rows * HASHES / F.col("count"))
+    near = keys.join(F.broadcast(keys.groupBy("label").count()), "label").where(F.pmod(F.xxhash64("key"), F.lit(HASHES)) < share)
     order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    chosen = known.where(F.col("text").rlike(r"\p{L}")).select("label", "key").withColumn("n", F.row_number().over(order))
-    sample = known.join(F.broadcast(chosen.where(F.col("n") <= rows).select("label", "key").distinct()), ["label", "key"])
+    chosen = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows)
+    sample = known.dropna().join(F.broadcast(chosen.select("label", "key").distinct()), ["label", "key"])
     passages = sorted(map(tuple, _passages(sample.select("label", "text")).collect()), key=lambda p: (p[1], p[0], p[2]))
     if not passages:
         return None

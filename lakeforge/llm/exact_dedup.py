@@ -111,8 +111,9 @@ def _fold(rows: DataFrame) -> DataFrame:
     schema = T.StructType([rows.schema[c] for c in ("digest", "keep_id", "group_size")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = CuckooIndex()
+        index, kind = CuckooIndex(), None
         for batch in batches:
+            kind = batch.column(2).type
             for action, digest, doc, size in zip(*(c.to_pylist() for c in batch.columns)):
                 live = index.get(digest)
                 if action == WITHDRAWN:
@@ -127,7 +128,7 @@ def _fold(rows: DataFrame) -> DataFrame:
         for at in range(0, len(entries), 10_000):
             columns = zip(*entries[at:at + 10_000])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.binary(), None, pa.int64()))], names=schema.names)
+                [pa.array(c, t) for c, t in zip(columns, (pa.binary(), kind, pa.int64()))], names=schema.names)
 
     return rows.select("action", "digest", "keep_id", "group_size").mapInArrow(run, schema)
 

@@ -12,8 +12,9 @@ exact weighted Jaccard similarity of the two whole texts.
 A bucket never becomes all of its pairs. One member of each bucket is chosen, and each
 text is compared with the chosen member it shares most buckets with. Where that leaves
 several classes in a bucket, another member is chosen, as long as this finds many links.
-What is still apart then is compared member by member, but on the samples only and in
-blocks, and pairs whose samples allow the similarity are verified like the others.
+What is still apart then is compared member by member, in blocks: samples first, then the
+whole texts where the samples allow the similarity. A block returns only links that join
+classes, so there are never more of them than members.
 """
 
 from __future__ import annotations
@@ -41,8 +42,12 @@ SAMPLES = BANDS * ROWS
 LEAST_AGREEING = 30
 #: Once a turn adds at most this share of the links known, the rest is compared in blocks.
 FEW = 0.05
-BLOCK = 1024
+BLOCK = 2048
+BLOCK_CHARS = 16_000_000
 IDF_BUCKETS = 2**18
+#: Words in fewer than one of this many documents are equally rare. So a cell that many rare words share weighs
+#: as much as each of them, and weights don't depend on the size of the corpus.
+RARE = 100
 CELLS = 2**8
 MATRIX = 2**15
 MAX_WORDS = 1_000_000
@@ -68,7 +73,7 @@ def _buckets(words: np.ndarray) -> np.ndarray:
 
 
 def word_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Inverse document frequency per hashed word, over all documents. Its size is fixed."""
+    """Inverse document frequency per cell of hashed words, over all documents. Its size is fixed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, found = WordHashes(), np.zeros(IDF_BUCKETS, np.int64)
         rows = 0
@@ -86,7 +91,7 @@ def word_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
     df = np.zeros(IDF_BUCKETS)
     total = total[total.bucket >= 0]
     df[total.bucket] = total.n
-    return (np.log((n + 1) / (df + 1)) + 1).astype(np.float32)
+    return (np.log(np.minimum((n + 1) / (df + 1), RARE)) + 1).astype(np.float32)
 
 
 def shingles(words: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -242,30 +247,60 @@ def _with_one_member(members: DataFrame, samples: DataFrame, outside_lowest: boo
         agreeing("samples_a", "samples_b") >= LEAST_AGREEING).select("a", "b")
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Pairs of a bucket in different classes whose samples allow the similarity; one task per two blocks."""
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+def _links(rows: pd.DataFrame, hashes: WordHashes, idf: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Positions of similar texts in one pair of blocks: just enough of them to join the classes they join.
+
+    Every pair of different classes is looked at whose samples allow the similarity, in the bucket of the first
+    band that both texts share. Pairs that links found before have joined are skipped.
+    """
+    block, band = rows["block"].to_numpy(), rows["band"].iloc[0]
+    samples = np.frombuffer(b"".join(rows["samples"]), "<u2").reshape(-1, SAMPLES)
+    x, y = np.flatnonzero(block == rows["low"].iloc[0]), np.flatnonzero(block == rows["high"].iloc[0])
+    agree = np.zeros((len(x), len(y)), np.uint8)
+    for p, q in zip(np.ascontiguousarray(samples[x].T), np.ascontiguousarray(samples[y].T)):
+        agree += p[:, None] == q
+    possible = agree >= LEAST_AGREEING
+    joined = np.unique(rows["class"].to_numpy(), return_inverse=True)[1]
+    texts: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    links = []
+    for i, others in zip(x, possible):
+        j = y[others]
+        j = j[(joined[j] != joined[i]) & ((block[j] != block[i]) | (i < j))]
+        same = (samples[j] == samples[i]).reshape(-1, BANDS, ROWS).all(2)
+        j = j[same.argmax(1) == band]
+        if not len(j):
+            continue
+        for t in {i, *j.tolist()} - texts.keys():
+            texts[t] = shingles(hashes.of(rows["text"].iloc[t]), idf)
+        h, w = texts[i]
+        many, weight = (np.concatenate(c) for c in zip(*(texts[t] for t in j)))
+        at = np.minimum(np.searchsorted(h, many), len(h) - 1)
+        starts = np.cumsum([0, *(len(texts[t][0]) for t in j)])[:-1]
+        both = np.add.reduceat(np.where(h[at] == many, np.minimum(w[at], weight), 0).astype(np.float64), starts)
+        either = w.sum(dtype=np.float64) + np.add.reduceat(weight.astype(np.float64), starts) - both
+        for t in j[both >= similarity * either]:
+            if joined[t] != joined[i]:
+                joined[joined == joined[t]] = joined[i]
+                links.append((i, t))
+    return links
+
+
+def _in_blocks(members: DataFrame, idf: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (a, b) between the classes of a bucket, from (band, bucket, id, class, samples, text).
+
+    Buckets are cut into blocks of bounded rows and text, and each task compares two blocks at a time.
+    """
+    sent = members.sparkSession.sparkContext.broadcast(idf)
+    parts = F.greatest(F.count("*") / BLOCK, F.sum(F.length("text")) / BLOCK_CHARS)
+    sizes = members.groupBy("bucket").agg(F.ceil(parts).alias("blocks"))
     placed = members.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     dealt = placed.withColumn("other", other).select(
-        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "id", "class", "samples")
-
-    def compare(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of the pairs among the rows of one pair of blocks."""
-        block, classes = rows["block"].to_numpy(), rows["class"].to_numpy()
-        samples = np.frombuffer(b"".join(rows["samples"]), "<u2").reshape(-1, SAMPLES)
-        x, y = np.flatnonzero(block == rows["low"].iloc[0]), np.flatnonzero(block == rows["high"].iloc[0])
-        agree = np.zeros((len(x), len(y)), np.uint8)
-        for p, q in zip(np.ascontiguousarray(samples[x].T), np.ascontiguousarray(samples[y].T)):
-            agree += p[:, None] == q
-        i, j = np.nonzero(agree >= LEAST_AGREEING)
-        i, j = x[i], y[j]
-        apart = (classes[i] != classes[j]) & ((block[i] != block[j]) | (i < j))
-        return i[apart], j[apart]
+        "band", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        "block", "id", "class", "samples", "text")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
+        hashes, rest = WordHashes(), None
         for frame in itertools.chain(frames, [None]):
             waiting = [f for f in (rest, frame) if f is not None and len(f)]
             if not waiting:
@@ -277,13 +312,13 @@ def _in_blocks(members: DataFrame) -> DataFrame:
             rest = rows.iloc[starts[-1]:]
             for start, end in zip(starts, ends):
                 group = rows.iloc[start:end]
-                i, j = compare(group)
-                if len(i):
+                if links := _links(group, hashes, sent.value, similarity):
+                    i, j = map(list, zip(*links))
                     yield pd.DataFrame({"a": group["id"].to_numpy()[i], "b": group["id"].to_numpy()[j]})
 
     kind, pair = members.schema["id"].dataType, ["bucket", "low", "high"]
     return dealt.repartition(*pair).sortWithinPartitions(*pair).mapInPandas(
-        run, T.StructType([T.StructField("a", kind), T.StructField("b", kind)])).distinct()
+        run, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -299,7 +334,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     copies = all_sketches.groupBy("words").agg(F.min("id").alias("first"))
     members = all_sketches.select("id", "words").join(copies, "words").select("id", "first")
     distinct = all_sketches.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
-    placed = distinct.select("id", F.explode("bands").alias("bucket"))
+    placed = distinct.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = stored(placed.join(shared, "bucket"), "buckets")
     texts = docs.select(F.col(key).alias("id"), whole_text(text).alias("text"))
@@ -313,10 +348,12 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
             "lowest < highest").drop("highest")
         still = split.join(apart, "bucket")
         if in_blocks:
-            pairs = _in_blocks(still.select("bucket", "id", "class").join(samples, "id"))
+            found = _in_blocks(still.select("band", "bucket", "id", "class").join(samples, "id").join(texts, "id"),
+                               idf, similarity)
         else:
             pairs = _with_one_member(still, samples, links is not None)
-        found = stored(verified(stored(pairs, "pairs"), texts, idf, similarity), "links")
+            found = verified(stored(pairs, "pairs"), texts, idf, similarity)
+        found = stored(found, "links")
         new = found.count()
         if new:
             links = found if links is None else links.unionByName(found)

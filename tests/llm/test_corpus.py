@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeforge.llm import (
@@ -201,26 +202,50 @@ def test_samples_agree_as_often_as_texts_are_similar(n):
     assert abs(np.mean(agreeing) / near_duplicates.SAMPLES - np.mean(similar)) < 0.05
 
 
-def test_blocks_find_every_close_pair_of_different_classes(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
-    rng = np.random.default_rng(5)
-    base = rng.integers(0, 2**16, (4, near_duplicates.SAMPLES))
-    rows = []
-    for i in range(60):
-        changed = rng.random(near_duplicates.SAMPLES) < 0.3
-        samples = np.where(changed, rng.integers(0, 2**16, near_duplicates.SAMPLES), base[i % 4]).astype("<u2")
-        rows.append((i % 3 // 2, i, i // 9, samples))
-    members = spark.createDataFrame([(b, i, c, bytearray(s.tobytes())) for b, i, c, s in rows],
-                                    "bucket long, id long, class long, samples binary")
+def test_blocks_join_all_similar_texts_with_few_links(spark, monkeypatch):
+    """Near copies of one text, about as similar as a link asks for, compared with all pairs."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    rng, words = np.random.default_rng(5), prose(8, 200).split()
+    texts = []
+    for i in range(160):
+        own = list(words)
+        for at in rng.integers(0, 200, 2 + i % 6):
+            own[at] = f"w{i}x{at}"
+        texts.append((i, " ".join(own)))
+    docs = spark.createDataFrame(texts, "id long, text string")
+    idf = np.ones(near_duplicates.IDF_BUCKETS, np.float32)
+    near_duplicates.ship(spark)
+    members = near_duplicates.sketches(docs, idf, "id", "text").join(docs, "id").select(
+        "*", F.posexplode("bands").alias("band", "bucket"), F.col("id").alias("class"))
     size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
     try:
-        got = [tuple(sorted(r)) for r in near_duplicates._in_blocks(members).collect()]
+        links = [tuple(r) for r in near_duplicates._in_blocks(members, idf).collect()]
+        met = members.groupBy("bucket").agg(F.collect_list("id").alias("ids")).collect()
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
-    want = {(i, j) for b, i, c, s in rows for d, j, e, t in rows
-            if b == d and i < j and c != e and (s == t).sum() >= near_duplicates.LEAST_AGREEING}
-    assert want and len(got) == len(set(got)) and set(got) == want
+    hashes = near_duplicates.WordHashes()
+    sets = [near_duplicates.shingles(hashes.of(t), idf) for _, t in texts]
+    similar = {(a, b) for r in met for a in r.ids for b in r.ids
+               if a < b and near_duplicates.weighted_jaccard(sets[a], sets[b]) >= near_duplicates.SIMILARITY}
+
+    def classes(pairs):
+        label = list(range(len(texts)))
+        for a, b in pairs:
+            old, new = label[a], label[b]
+            label = [new if x == old else x for x in label]
+        return {frozenset(i for i, x in enumerate(label) if x == y) for y in label}
+
+    assert all((min(p), max(p)) in similar for p in links)
+    assert classes(links) == classes(similar) and 1 < len(classes(links)) < len(texts)
+    assert len(links) < len(similar)
+
+
+def test_ids_of_any_type(spark):
+    rows = [(1, "a  b"), (2, "a b"), (3, "c")]
+    for kind in ("int", "string"):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("doc_id", F.col("doc_id").cast(kind))
+        assert sorted((int(r.doc_id), int(r.keep_id)) for r in exact_dedup.duplicate_groups(docs).collect()) == [(1, 1), (2, 1), (3, 3)]
 
 
 def test_empty_tables(spark, nothing):

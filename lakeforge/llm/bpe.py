@@ -31,9 +31,9 @@ from lakeforge.llm.workers import ship, whole_text
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 CHUNK_BITS = 9  # chunks of 512 bytes on average
-MAX_PIECES = 800_000
-MAX_CHUNK_BYTES = 48_000_000
-SLICE_BYTES = 2_000_000
+MAX_PIECES = 400_000
+MAX_CHUNK_BYTES = 16_000_000
+SLICE_BYTES = 1_000_000
 
 _INNER_PIECE = re.compile(rb"[ \t\n\r\x0b\f]+[^ \t\n\r\x0b\f]*")
 _PROBES = ["The end of it's 12 days", "a  b\n\nc \t d", "é 's 'll x", "naïve ΟΔΟΣ ΟΔΟΣ. 東京 都", "!? -- <b> ...", " lead and trail "]

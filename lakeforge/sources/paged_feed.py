@@ -8,19 +8,21 @@ Usage::
           .option("pageSize", 10000).option("readers", 8)
           .schema("Categoria string, Data string, ...").load())
 
-The row count is unknown in advance, so pages are striped over readers:
-reader *i* of *n* fetches pages *i*, *i+n*, *i+2n*, ... on an executor until it
-meets an empty page; the pages after it, one per reader, must be empty too. Every record is returned exactly once, and the result is
-the same multiset for every reader count and page size. A page that keeps
-failing raises after a bounded number of retries; a page shorter than the page
-size must be followed by an empty page, otherwise the feed is inconsistent and
-the read fails rather than silently losing rows. The number of readers caps
-the load placed on the service.
+The number of pages is unknown in advance, so it is searched for before any reader
+starts: pages 0, 1, 3, 7 and so on are asked for until one is empty, then the first
+empty page is found by halving. That takes about twice as many requests as the page
+count has binary digits. The pages before it are dealt out to the readers, which run on
+executors; their number caps the load placed on the service.
+
+Every record is returned exactly once. Whether the feed is consistent doesn't depend on the
+readers either: every page but the last must be full, and pages after the first empty one, tried
+at growing distances, must be empty too. Otherwise the read fails rather than
+losing rows. A page that keeps failing raises after a bounded number of retries.
 
 The URL may use ``{page}``, ``{skip}`` and ``{top}``. Besides ``http(s)``, a
-local path or ``file://`` URL names one JSON file per page, which is how page
-files recorded from a service are replayed; like the service, such a folder
-must answer pages past the end (two per reader) with empty pages.
+local path or ``file://`` URL names one JSON file per page, or a folder holding that
+file. This is how pages recorded from a service are replayed; like the service, the recording
+must answer pages past the end, up to twice the number of pages, with empty ones.
 
 This module imports nothing from the rest of the package, so executors can
 run it from the pickled class alone.
@@ -28,7 +30,9 @@ run it from the pickled class alone.
 
 from __future__ import annotations
 
+import glob
 import json
+import os
 import time
 import urllib.request
 
@@ -51,6 +55,8 @@ def fetch_page(url_template: str, page: int, size: int, retries: int = 3, backof
                     body = json.load(resp)
             else:
                 path = url[len("file://"):] if url.startswith("file://") else url
+                if os.path.isdir(path):
+                    (path,) = glob.glob(f"{path}/[!._]*")
                 with open(path, encoding="utf-8") as f:
                     body = json.load(f)
             return list(body["value"])
@@ -80,27 +86,41 @@ class PagedFeedReader(DataSourceReader):
         self.backoff = float(options.get("backoff", 0.2))
         self.fields = [(f.name, _converter(f.dataType)) for f in schema.fields]
 
+    def _page(self, page: int) -> list:
+        return fetch_page(self.url, page, self.page_size, self.retries, self.backoff)
+
+    def page_count(self) -> int:
+        """The number of pages before the first empty one."""
+        full, empty = -1, 0
+        while self._page(empty):
+            full, empty = empty, 2 * empty + 1
+        while empty - full > 1:
+            middle = (full + empty) // 2
+            if self._page(middle):
+                full = middle
+            else:
+                empty = middle
+        ahead = 1
+        while ahead <= empty:
+            if self._page(empty + ahead):
+                raise FeedError(f"page {empty} is empty but page {empty + ahead} is not")
+            ahead *= 2
+        return empty
+
     def partitions(self):
-        return [InputPartition(i) for i in range(self.readers)]
+        count = self.page_count()
+        return [InputPartition((first, count)) for first in range(max(1, min(self.readers, count)))]
 
     def read(self, partition):
-        page = partition.value
-        while True:
-            records = fetch_page(self.url, page, self.page_size, self.retries, self.backoff)
-            if not records:
-                for after in range(page + 1, page + self.readers + 1):
-                    if fetch_page(self.url, after, self.page_size, self.retries, self.backoff):
-                        raise FeedError(f"page {page} is empty but page {after} is not")
-                return
+        first, count = partition.value
+        for page in range(first, count, self.readers):
+            records = self._page(page)
             if len(records) > self.page_size:
                 raise FeedError(f"page {page} holds {len(records)} records, more than the page size")
+            if len(records) < self.page_size and page < count - 1:
+                raise FeedError(f"page {page} is short but page {count - 1} is not empty")
             for r in records:
                 yield tuple(conv(r.get(name)) for name, conv in self.fields)
-            if len(records) < self.page_size:
-                if fetch_page(self.url, page + 1, self.page_size, self.retries, self.backoff):
-                    raise FeedError(f"page {page} is short but page {page + 1} is not empty")
-                return
-            page += self.readers
 
 
 class PagedFeedDataSource(DataSource):
@@ -127,7 +147,7 @@ def register(spark) -> None:
 
 def read_paged_feed(spark, url: str, schema: str | StructType, page_size: int = 10000, readers: int = 4,
                     retries: int = 3):
-    """The feed's records as a DataFrame with ``readers`` parallel partitions."""
+    """The feed's records as a DataFrame with up to ``readers`` parallel partitions."""
     register(spark)
     return (
         spark.read.format("paged_feed").schema(schema)

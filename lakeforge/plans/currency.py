@@ -204,7 +204,8 @@ def series_forecast(raw: DataFrame, train_end: str = "2024-11-29", start: str =
     A damped linear drift: the last training value plus ``damping`` times the
     average daily change over the last ``lookback`` observations, scaled by
     the calendar days to the target. Only days up to ``train_end`` are used to
-    fit; the targets are the series' days present in the data in the range.
+    fit. Every series gets a row for each day of the range on which any series has a figure;
+    the forecast is NULL for a series without days to fit.
     """
     cur = current_figures(raw)
     series = ["categoria", "especie", "denominacao"]
@@ -218,10 +219,11 @@ def series_forecast(raw: DataFrame, train_end: str = "2024-11-29", start: str =
         F.max(F.when(F.col("rn") == lookback + 1, F.col("qtd"))).alias("q0"),
     )
     slope = F.when(F.col("d0").isNotNull(), (F.col("q1") - F.col("q0")) / F.datediff("d1", "d0")).otherwise(0.0)
-    targets = cur.where(F.col("data").between(F.lit(start).cast("date"), F.lit(end).cast("date"))).select(
-        *series, "data"
-    )
-    return targets.join(fit, series).select(
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    reported = cur.where(F.col("data").between(first, last)).select("data").distinct()
+    targets = cur.select(*series).distinct().withColumn("data", F.explode(F.sequence(first, last))).join(
+        reported, "data", "left_semi")
+    return targets.join(fit, series, "left").select(
         *series, "data",
         (F.col("q1") + F.lit(damping) * slope * F.datediff("data", "d1")).cast("double").alias("predicted_qtd"),
     )

@@ -68,6 +68,13 @@ def table_meta(spark: SparkSession, path: str) -> tuple[T.StructType, list[str]]
     return T.StructType.fromJson(meta["schema"]), list(meta["partition_by"])
 
 
+def leftovers(spark: SparkSession, path: str) -> list[str]:
+    """Folders that runs cut short left beside a table; they may hold rows the table no longer has."""
+    parent, _, leaf = path.rstrip("/").rpartition("/")
+    return [f"{parent}/_{kind}/{n}" for kind in ("trash", "staging", "incoming")
+            for n in sorted(storage.list_names(spark, f"{parent}/_{kind}")) if n.startswith(f"{leaf}-")]
+
+
 def _waiting(spark: SparkSession, path: str) -> str | None:
     """The newest complete staging folder of a table whose own folder is missing.
 

@@ -126,7 +126,19 @@ def test_series_forecast_beats_last_value(spark, sf):
             if k not in last or last[k][0] < d:
                 last[k] = (d, q)
     targets = [k for k in actual if "2024-12-02" <= str(k[3]) <= "2024-12-31" and k[:3] in last]
-    assert targets and set(targets) == set(pred)
+    days = {k[3] for k in actual if "2024-12-02" <= str(k[3]) <= "2024-12-31"}
+    assert targets and set(pred) == {(*s, d) for s in {k[:3] for k in actual} for d in days}
+    assert all((v is None) == (k[:3] not in last) for k, v in pred.items())
     mape = sum(abs(pred[k] - actual[k]) / abs(actual[k]) for k in targets) / len(targets)
     naive = sum(abs(last[k[:3]][1] - actual[k]) / abs(actual[k]) for k in targets) / len(targets)
     assert mape <= 1.1 * naive
+
+
+def test_forecast_of_series_without_figures(spark):
+    """Made-up feed: one series starts too late to learn from, another lacks a forecast day."""
+    rows = [("A", d, "1,00", "x", 10, 1.0, "p") for d in ("2024-11-27", "2024-11-28", "2024-12-02", "2024-12-04")] + [
+        ("B", "2024-12-03", "1,00", "x", 5, 1.0, "p")]
+    raw = spark.createDataFrame(rows, C.FEED_DDL + ", pasta string")
+    got = {(r[0], r[3].day): r[4] for r in C.series_forecast(raw).collect()}
+    assert got.keys() == {(c, d) for c in "AB" for d in (2, 3, 4)}
+    assert all((v is None) == (k[0] == "B") for k, v in got.items())

@@ -50,7 +50,7 @@ IDF_BUCKETS = 2**18
 RARE = 100
 CELLS = 2**8
 MATRIX = 2**15
-MAX_WORDS = 1_000_000
+MAX_WORDS = 200_000
 _M = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -227,14 +227,14 @@ def describe_tagged(spark: SparkSession, name: str) -> DataFrame:
 
 
 def merge_schema(old: T.StructType, new: T.StructType) -> tuple[T.StructType, list[T.StructField]]:
-    """The stored schema plus columns only ``new`` has; a changed type is an error."""
+    """The stored schema plus columns only ``new`` has; a changed type is an error, whether NULLs may occur isn't."""
     old_fields = {f.name.lower(): f for f in old.fields}
     added = []
     for f in new.fields:
         o = old_fields.get(f.name.lower())
         if o is None:
             added.append(T.StructField(f.name, f.dataType, True))
-        elif o.dataType != f.dataType and not isinstance(f.dataType, T.NullType):
+        elif o.dataType.simpleString() != f.dataType.simpleString() and not isinstance(f.dataType, T.NullType):
             raise SchemaConflict(f"column {f.name}: stored {o.dataType.simpleString()}, got {f.dataType.simpleString()}")
     return T.StructType(list(old.fields) + added), added
 

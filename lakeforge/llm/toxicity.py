@@ -5,9 +5,10 @@ weight per term, the machine learns a short vector per term; the product of two
 vectors is the weight of both terms standing in one text, so an insult can count more
 beside the mention of a group than alone.
 
-Training uses at most ``TRAIN_ROWS`` labelled documents, chosen by a hash of their id,
-and the ``TERMS`` hashed terms that tell the two labels apart best in them. Scoring
-reads every whole text once and moves no text between machines.
+Training uses at most ``TRAIN_ROWS`` labelled documents, chosen by a hash of their id. Of their
+hashed terms the machine keeps all whose documents divide over the two labels as chance
+hardly would, however many those are: a rare insult that only a few toxic texts hold is
+kept like a common one. Scoring reads every whole text once and moves no text between machines.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from lakeforge.llm.workers import ship, stored, whole_text
 BUCKETS = 2**20
 PREFIXES = (4, 5, 6)
 TRAIN_ROWS = 20_000
-TERMS = 512
+LEAST_EVIDENCE = 10.0  # log-likelihood ratio of a term's split over the labels; chance alone exceeds it for 1 term in 600
 FACTORS = 4
 THRESHOLD = 0.7
 MAX_WORDS = 500_000
@@ -58,23 +59,36 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(x: np.ndarray, y: np.ndarray, terms: np.ndarray, factors: int = FACTORS, steps: int = 600,
+def fit(found: list[np.ndarray], y: np.ndarray, terms: np.ndarray, factors: int = FACTORS, steps: int = 600,
         batch: int = 1024, rate: float = 0.03, decay: float = 1e-4) -> FactorizationMachine:
-    """Minimise the log loss with Adam; both labels weigh the same in total."""
+    """Minimise the log loss with Adam; both labels weigh the same in total.
+
+    ``found[i]`` has the places in ``terms`` of the terms of text ``i``, so work and memory follow the
+    terms that texts have and not the size of the vocabulary.
+    """
     rng = np.random.default_rng(1)
-    n, m = x.shape
+    n, m = len(found), len(terms)
     each = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9))
     params = [np.zeros(1), np.zeros(m), rng.normal(0, 0.05, (m, factors))]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
+
+    def add(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+        """Sums of ``values`` (one row per term of a text) by group."""
+        if values.ndim == 1:
+            return np.bincount(groups, values, size)
+        return np.stack([np.bincount(groups, column, size) for column in values.T], 1)
+
     for step in range(1, steps + 1):
         at = rng.integers(0, n, min(batch, n))
-        xb = x[at].astype(np.float64)
+        term = np.concatenate([found[i] for i in at])
+        text = np.repeat(np.arange(len(at)), [len(found[i]) for i in at])
         bias, w, v = params
-        xv = xb @ v
-        score = bias[0] + xb @ w + 0.5 * ((xv**2).sum(1) - (xb @ (v**2)).sum(1))
+        vt = v[term]
+        xv = add(text, vt, len(at))
+        score = bias[0] + add(text, w[term], len(at)) + 0.5 * ((xv**2).sum(1) - add(text, (vt**2).sum(1), len(at)))
         g = (_sigmoid(score) - y[at]) * each[at] / len(at)
-        grads = [np.array([g.sum()]), xb.T @ g + decay * w,
-                 xb.T @ (g[:, None] * xv) - v * (xb.T @ g)[:, None] + decay * v]
+        gt = g[text]
+        grads = [np.array([g.sum()]), add(term, gt, m) + decay * w, add(term, gt[:, None] * (xv[text] - vt), m) + decay * v]
         for p, d, a, b in zip(params, grads, first, second):
             a += 0.1 * (d - a)
             b += 0.001 * (d * d - b)
@@ -82,6 +96,19 @@ def fit(x: np.ndarray, y: np.ndarray, terms: np.ndarray, factors: int = FACTORS,
     return FactorizationMachine(terms, float(params[0][0]), params[1], params[2])
 
 
+def _evidence(toxic: int, clean: int) -> Column:
+    """Log-likelihood ratio of a term's documents of either label against the labels' shares of all documents."""
+    seen = F.col("toxic") + F.col("clean")
+
+    def part(n: Column, total: Column, share: float) -> Column:
+        return F.when(n > 0, n * F.log(n / (total * F.lit(share)))).otherwise(0.0)
+
+    p, n = toxic / (toxic + clean), F.lit(toxic + clean)
+    inside = part(F.col("toxic"), seen, p) + part(F.col("clean"), seen, 1 - p)
+    outside = part(toxic - F.col("toxic"), n - seen, p) + part(clean - F.col("clean"), n - seen, 1 - p)
+    return 2 * (inside + outside)
+
+
 def _term_counts(train: DataFrame) -> DataFrame:
     """(term, toxic, clean): documents of either label that have the term."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +126,7 @@ def _term_counts(train: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-          rows: int = TRAIN_ROWS, terms: int = TERMS) -> FactorizationMachine:
+          rows: int = TRAIN_ROWS, evidence: float = LEAST_EVIDENCE) -> FactorizationMachine:
     """Learn from labelled documents; ``labels`` has (key, label 0/1), NULL labels are left out.
 
     Without both labels among the documents every text gets the same score: the share
@@ -114,9 +141,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         p = (toxic + 1) / (toxic + clean + 2)
         return FactorizationMachine(np.zeros(0, np.int64), float(np.log(p / (1 - p))), np.zeros(0),
                                     np.zeros((0, FACTORS)))
-    a, b = F.col("toxic") / F.lit(toxic), F.col("clean") / F.lit(clean)
-    apart = (a - b) * (a - b) / (a + b)
-    best = np.array([r[0] for r in _term_counts(sample).orderBy(apart.desc(), "term").limit(terms).collect()])
+    telling = _term_counts(sample).where(_evidence(toxic, clean) >= evidence).select("term").orderBy("term")
+    best = telling.toArrow().column(0).to_numpy()
     order = {int(t): i for i, t in enumerate(best)}
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,11 +152,10 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.list_(pa.int32()))],
                                              names=["label", "found"])
 
-    seen = sample.select("text", "label").mapInArrow(find, "label int, found array<int>").collect()
-    x = np.zeros((len(seen), len(best)), np.int8)
-    for i, r in enumerate(seen):
-        x[i, r["found"]] = 1
-    return fit(x, np.array([r["label"] for r in seen], np.float64), best)
+    seen = sample.select("text", "label").mapInArrow(find, "label int, found array<int>").toArrow()
+    found = seen.column("found").combine_chunks()
+    places, ends = found.values.to_numpy(), found.offsets.to_numpy()
+    return fit(np.split(places, ends[1:-1]), seen.column("label").to_numpy().astype(np.float64), best)
 
 
 def score_documents(docs: DataFrame, machine: FactorizationMachine, key: str = "doc_id",

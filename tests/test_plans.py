@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from lakeforge.lake import Lake
 from lakeforge.plans import currency as C
 from lakeforge.plans import retail as R
@@ -56,3 +58,13 @@ def test_no_join_is_forced_to_broadcast(spark):
     d = tables("sf0.01")
     for df in (S.query_wide(spark, d), R.query_fact_orders_enriched(spark, d)):
         assert "broadcast" not in str(df._jdf.queryExecution().logical()).lower()
+
+
+def test_wide_sales_meet_customers_before_they_widen(spark):
+    def rows(columns):
+        return spark.range(3).select(*[F.col("id").alias(c) for c in columns])
+
+    wide = S.wide_sales(rows(S.RECORD), rows(S.SELLER_COLUMNS), rows(S.PRODUCT_COLUMNS), rows(S.CUSTOMER_COLUMNS))
+    joins = [line for line in wide._jdf.queryExecution().analyzed().toString().splitlines() if "Join LeftOuter" in line]
+    assert len(joins) == 3 and "cliente_id" in joins[-1]  # the innermost join stands last
+    assert wide.where("primeiro_nome_cliente = id_cliente AND nome_produto = id_produto").count() == 3

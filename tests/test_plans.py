@@ -68,3 +68,13 @@ def test_wide_sales_meet_customers_before_they_widen(spark):
     joins = [line for line in wide._jdf.queryExecution().analyzed().toString().splitlines() if "Join LeftOuter" in line]
     assert len(joins) == 3 and "cliente_id" in joins[-1]  # the innermost join stands last
     assert wide.where("primeiro_nome_cliente = id_cliente AND nome_produto = id_produto").count() == 3
+
+
+def test_orphans_are_counted_before_the_shuffle(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(S.query_orphan_report(spark, tables("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Join" not in p and p.index("HashAggregate") < p.index("Exchange")

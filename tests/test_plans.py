@@ -78,3 +78,7 @@ def test_orphans_are_counted_before_the_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "Join" not in p and p.index("HashAggregate") < p.index("Exchange")
+
+
+def test_audit_sample_holds_no_rows_to_count_copies(spark):
+    assert "Aggregate" not in plan(S.query_audit_sample(spark, tables("sf0.01")))

@@ -118,6 +118,14 @@ def test_audit_sample_repeatable_and_within_bounds(spark):
         assert abs(per_day.get(d, 0) - f * n) <= 4 * math.sqrt(f * n * (1 - f)) + 1
 
 
+def test_audit_sample_draws_copies_one_by_one(spark, tmp_path):
+    path = str(tmp_path / "copies")
+    spark.createDataFrame([(1, "a")] * 400 + [(2, None)] * 400, "id int, t string").write.parquet(path)
+    assert S.audit_sample(spark, path, fraction=1.0).count() == 800
+    drawn = Counter(r[0] for r in S.audit_sample(spark, path, fraction=0.5).collect())
+    assert all(120 < drawn[i] < 280 for i in (1, 2))
+
+
 def test_contact_normalize_is_idempotent_and_composes(spark):
     # Made-up rows: one name in decomposed and composed Unicode form, padded text.
     rows = [

@@ -60,11 +60,11 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(position, F.row_number().over(w)).filter(F.col(position) <= k)
 
 
-def null_safe_anti_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` with no row of ``right`` equal on ``cols``, NULLs equal."""
-    r = right.select(*[F.col(f"`{c}`").alias(f"_r_{c}") for c in cols]).distinct()
-    cond = None
-    for c in cols:
-        e = F.col(f"`{c}`").eqNullSafe(F.col(f"_r_{c}"))
-        cond = e if cond is None else cond & e
-    return left.join(r, cond, "left_anti")
+def unseen_rows(new: DataFrame, stored: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct rows of ``new`` that ``stored`` lacks, compared on ``cols``, NULLs equal.
+
+    Both meet in one aggregate. A join would collect the stored rows for a broadcast
+    as long as their files are small, and compressed files say little of their rows.
+    """
+    both = new.select(*cols, F.lit(False).alias("_stored")).unionByName(stored.select(*cols, F.lit(True).alias("_stored")))
+    return both.groupBy(*cols).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")

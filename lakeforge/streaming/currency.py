@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from lakeforge.lake import Lake
-from lakeforge.operators.relational import null_safe_anti_join
+from lakeforge.operators.relational import unseen_rows
 from lakeforge.plans.currency import BRONZE, PARTITIONS, SERIES_COLUMNS, series_records
 from lakeforge.sinks.tables import append_rows, table_meta
 from lakeforge.streaming.files import drain_with, stream_json
@@ -26,7 +26,7 @@ def stream_feed_landings(lake: Lake, landing_root: str, checkpoint: str,
     """Add each newly landed download to bronze, skipping records bronze already holds.
 
     Every download repeats the whole history, so each micro-batch is reduced
-    to distinct records and anti-joined (NULLs equal) with bronze before it is
+    to the distinct records that bronze lacks (NULLs equal) before it is
     appended; a re-run batch therefore appends nothing twice. The checkpoint
     makes each landing folder processed once across restarts.
     """
@@ -37,7 +37,7 @@ def stream_feed_landings(lake: Lake, landing_root: str, checkpoint: str,
         spark = batch.sparkSession
         records = series_records(batch)
         if table_meta(spark, path) is not None:
-            records = null_safe_anti_join(records, lake.read("bronze", "circulacao"), SERIES_COLUMNS)
+            records = unseen_rows(records, lake.read("bronze", "circulacao"), SERIES_COLUMNS)
         append_rows(records, BRONZE, path, PARTITIONS)
 
     return drain_with(stream, handle, checkpoint)

@@ -8,6 +8,7 @@ import io
 from pyspark.sql import functions as F
 
 from lakeforge.lake import Lake
+from lakeforge.operators.relational import unseen_rows
 from lakeforge.plans import currency as C
 from lakeforge.plans import retail as R
 from lakeforge.plans import sales as S
@@ -82,3 +83,11 @@ def test_orphans_are_counted_before_the_shuffle(spark):
 
 def test_audit_sample_holds_no_rows_to_count_copies(spark):
     assert "Aggregate" not in plan(S.query_audit_sample(spark, tables("sf0.01")))
+
+
+def test_stored_rows_are_not_broadcast_to_find_unseen_ones(spark):
+    new = spark.createDataFrame([(1, None), (1, None), (2, "b"), (3, None), (3, None), (None, None)], "k int, t string")
+    stored = spark.createDataFrame([(1, None), (2, "a"), (4, "d"), (4, "d")], "k int, t string")
+    unseen = unseen_rows(new, stored, ["k", "t"])
+    assert "Join" not in plan(unseen)
+    assert {tuple(r) for r in unseen.collect()} == {(2, "b"), (3, None), (None, None)} and unseen.count() == 3

@@ -6,12 +6,14 @@ import json
 import os
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeforge.lake import Lake
 from lakeforge.plans.retail import DETAIL_COLUMNS, HEADER_COLUMNS
 from lakeforge.streaming.customer_spells import current_spells, stream_customer_spells
 from lakeforge.streaming.retail import STREAMED_FACT, stream_fact_orders
+from lakeforge.streaming.sales import stream_daily_totals
 
 
 def _arrive(spark, folder, columns, rows):
@@ -65,3 +67,22 @@ def test_late_sales_join_spells_and_a_repeated_batch_counts_once(spark):
     stream_customer_spells(lake, landing, schema, checkpoint)
     assert sorted(tuple(r) for r in current_spells(lake).collect()) == joined
     assert run("c.json", (None, "2024-01-08", 1)) == joined
+
+
+@pytest.mark.parametrize("job", [stream_daily_totals])
+def test_daily_state_has_few_partitions_whatever_the_session_has(spark, job):
+    lake = Lake.scratch(spark, "test-daily-state")
+    landing, checkpoint = lake.path("landing"), lake.path("_checkpoints", "d")
+    folder = os.path.join(landing.removeprefix("file:"), "vendas", "vendas_2024-03-01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w", encoding="utf-8") as out:  # a made-up sale
+        out.write(json.dumps({"id_cliente": 1, "data_venda": "2024-03-01", "preco_unitario": 2.0, "quantidade": 3}) + "\n")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        assert job(lake, landing, lake.path("_meta", "s"), checkpoint) == 1
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "13"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in os.listdir(os.path.join(checkpoint.removeprefix("file:"), "state", "0")) if p.isdigit()]
+    assert len(parts) == 8

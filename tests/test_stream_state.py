@@ -13,7 +13,7 @@ from lakeforge.lake import Lake
 from lakeforge.plans.retail import DETAIL_COLUMNS, HEADER_COLUMNS
 from lakeforge.streaming.customer_spells import current_spells, stream_customer_spells
 from lakeforge.streaming.retail import STREAMED_FACT, stream_fact_orders
-from lakeforge.streaming.sales import stream_daily_totals
+from lakeforge.streaming.sales import stream_daily_totals, stream_watermarked_daily
 
 
 def _arrive(spark, folder, columns, rows):
@@ -69,7 +69,7 @@ def test_late_sales_join_spells_and_a_repeated_batch_counts_once(spark):
     assert run("c.json", (None, "2024-01-08", 1)) == joined
 
 
-@pytest.mark.parametrize("job", [stream_daily_totals])
+@pytest.mark.parametrize("job", [stream_daily_totals, stream_watermarked_daily])
 def test_daily_state_has_few_partitions_whatever_the_session_has(spark, job):
     lake = Lake.scratch(spark, "test-daily-state")
     landing, checkpoint = lake.path("landing"), lake.path("_checkpoints", "d")

@@ -13,6 +13,7 @@ from lakeforge.plans.customer_history import load_history
 from lakeforge.plans.order_changes import refresh_fact
 from lakeforge.plans.retail import reload_fact_month, source
 from lakeforge.sinks import storage
+from lakeforge.sinks import tables as sinks
 from lakeforge.sinks.tables import append_rows, compact_table, read_table, save_table
 from tests.conftest import assert_same_rows, duck, tables
 
@@ -86,3 +87,18 @@ def test_reader_leaves_a_waiting_swap_to_the_writer(spark):
 def test_revisions_by_download(spark, scale):
     tdir = tables(scale)
     assert_same_rows(currency.query_revisions_by_download(spark, tdir), duck(tdir, currency.REVISIONS_BY_DOWNLOAD_SQL))
+
+
+def test_compaction_writes_once_though_large_files_compress_better(spark, monkeypatch):
+    path = Lake.scratch(spark, "test-compact-once").path("bronze", "alike")
+    # Every small file holds the same thousand texts in one column, which a large file stores once.
+    def text(c):
+        return F.sha2(c.cast("string"), 256)
+
+    rows = spark.range(24_000, numPartitions=24).select(text(F.col("id") % 1000).alias("a"), text(F.col("id")).alias("b"), text(-F.col("id")).alias("c"))
+    save_table(rows, "bronze.alike", path)
+    _, size = storage.data_files(spark, path)
+    staged = []
+    monkeypatch.setattr(sinks, "_sibling", lambda p, kind, made=sinks._sibling: staged.append(kind) or made(p, kind))
+    assert compact_table(spark, "bronze.alike", path, file_bytes=size // 4)
+    assert staged.count("staging") == 1 and read_table(spark, path).count() == 24_000

@@ -89,3 +89,14 @@ def test_half_done_swap_is_rolled_forward(spark):
     _write_meta(spark, stage, spark.range(7).schema, [])
     storage.rename(spark, path, _sibling(path, "trash"))
     assert read_table(spark, path).count() == 7
+
+
+def test_partitioned_write_spreads_many_small_partitions_over_all_tasks(spark):
+    lake = Lake.scratch(spark, "test-tables")
+    path = lake.path("silver", "many")
+    save_table(spark.range(200).withColumn("p", F.col("id")), "silver.many", path, ["p"])
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    files = read_table(spark, path).select(F.input_file_name().alias("f")).distinct()
+    tasks = files.select(F.regexp_extract("f", r"part-(\d+)", 1).alias("task")).distinct().count()
+    assert (files.count(), tasks) == (200, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert read_table(spark, path).agg(F.sum("id")).first()[0] == 19900

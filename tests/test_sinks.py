@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakeforge.lake import Lake
+from lakeforge.sinks import storage
 from lakeforge.sinks.tables import (
     RowsOutsidePredicate,
     SchemaConflict,
@@ -100,3 +103,12 @@ def test_partitioned_write_spreads_many_small_partitions_over_all_tasks(spark):
     tasks = files.select(F.regexp_extract("f", r"part-(\d+)", 1).alias("task")).distinct().count()
     assert (files.count(), tasks) == (200, int(spark.conf.get("spark.sql.shuffle.partitions")))
     assert read_table(spark, path).agg(F.sum("id")).first()[0] == 19900
+
+
+def test_partitioned_write_leaves_no_checksum_files(spark):
+    lake = Lake.scratch(spark, "test-tables")
+    path = lake.path("silver", "bare")
+    save_table(spark.range(6).withColumn("p", F.col("id") % 3), "silver.bare", path, ["p"])
+    names = [n for p in range(3) for n in storage.list_names(spark, f"{path}/p={p}")]
+    raw = [f.name for f in pathlib.Path(path.removeprefix("file:")).glob("p=*/*")]
+    assert sorted(raw) == sorted(names) and all(n.endswith(".parquet") for n in raw)
